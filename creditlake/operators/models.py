@@ -18,7 +18,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,40 +52,37 @@ def preparation_stages(columns: Sequence[str], scale: bool) -> list:
     return stages
 
 
-def _classifier_io(scale: bool) -> dict:
-    return {
-        "featuresCol": SCALED_COL if scale else FEATURES_COL,
-        "labelCol": LABEL_COL,
-        "probabilityCol": PROBABILITY_COL,
-        "rawPredictionCol": RAW_COL,
-        "predictionCol": PREDICTION_COL,
-    }
+def with_io(classifier, features_col: str = FEATURES_COL):
+    """Point a classifier at the pipeline's feature, label and output columns."""
+    return (
+        classifier.setFeaturesCol(features_col)
+        .setLabelCol(LABEL_COL)
+        .setProbabilityCol(PROBABILITY_COL)
+        .setRawPredictionCol(RAW_COL)
+        .setPredictionCol(PREDICTION_COL)
+    )
 
 
 def logistic_regression(max_iter: int, scale: bool = True) -> LogisticRegression:
     """Unregularised logistic regression with intercept and threshold 0.5."""
-    return LogisticRegression(
-        maxIter=max_iter,
-        regParam=0.0,
-        elasticNetParam=0.0,
-        fitIntercept=True,
-        threshold=0.5,
-        **_classifier_io(scale),
+    return with_io(
+        LogisticRegression(
+            maxIter=max_iter, regParam=0.0, elasticNetParam=0.0, fitIntercept=True, threshold=0.5
+        ),
+        SCALED_COL if scale else FEATURES_COL,
     )
 
 
 def decision_tree(max_depth: int = 10) -> DecisionTreeClassifier:
-    return DecisionTreeClassifier(maxDepth=max_depth, seed=SEED, **_classifier_io(False))
+    return with_io(DecisionTreeClassifier(maxDepth=max_depth, seed=SEED))
 
 
 def random_forest(num_trees: int = 50, max_depth: int = 5) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        numTrees=num_trees, maxDepth=max_depth, seed=SEED, **_classifier_io(False)
-    )
+    return with_io(RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=SEED))
 
 
 def gradient_boosted_trees(max_iter: int = 10, max_depth: int = 5) -> GBTClassifier:
-    return GBTClassifier(maxIter=max_iter, maxDepth=max_depth, seed=SEED, **_classifier_io(False))
+    return with_io(GBTClassifier(maxIter=max_iter, maxDepth=max_depth, seed=SEED))
 
 
 MODEL_KINDS = {
@@ -117,12 +114,3 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame
     return scored.select(*[F.col(c) for c in keep], p.alias("p_default")).withColumn(
         "prediction", above_threshold(F.col("p_default"))
     )
-
-
-def array_features_pipeline(features_col: str, classifier) -> Pipeline:
-    """A classifier over an existing array column of features."""
-    return Pipeline(stages=[classifier])
-
-
-def with_vector(df: DataFrame, array_col: str) -> DataFrame:
-    return df.withColumn(FEATURES_COL, array_to_vector(F.col(array_col)))
