@@ -47,6 +47,10 @@ def decode_messages(events: DataFrame, value_col: str = "value") -> DataFrame:
 
     Decoded columns are null unless the message is valid; numbers are kept as
     sent (DTIRatio stays in percent). Out-of-bound values are valid here.
+
+    The message is parsed once per row, and its reason and raw field values are
+    produced together by one generator, so the optimizer cannot copy the
+    parse and the type checks into every column or filter that uses them.
     """
     text = F.col(value_col).cast("string")
     parsed = events.withColumns(
@@ -55,13 +59,21 @@ def decode_messages(events: DataFrame, value_col: str = "value") -> DataFrame:
             "_utf8": F.expr("is_valid_utf8(_text)"),
         }
     ).withColumn("_v", F.expr("CASE WHEN _utf8 THEN try_parse_json(_text) END"))
-
-    id_type = _json_type("_v", MESSAGE_ID_FIELD)
-    field_types = {f: _json_type("_v", f) for f in MESSAGE_NUMBER_FIELDS}
+    # A text that parses as JSON and starts with '{' is an object.
+    typed = parsed.withColumns(
+        {
+            "_object": F.coalesce(
+                F.col("_v").isNotNull() & F.col("_text").rlike(r"^[ \t\r\n]*\{"), F.lit(False)
+            ),
+            "_t_id": _json_type("_v", MESSAGE_ID_FIELD),
+            **{f"_t_{f}": _json_type("_v", f) for f in MESSAGE_NUMBER_FIELDS},
+        }
+    )
 
     missing_field = F.lit(False)
     wrong_type = F.lit(False)
-    for field, t in field_types.items():
+    for field in MESSAGE_NUMBER_FIELDS:
+        t = F.col(f"_t_{field}")
         missing_field = missing_field | t.isNull() | (t == F.lit("VOID"))
         if field in INT_FIELDS:
             fits = F.expr(f"try_variant_get(_v, '$.{field}', 'int')").isNotNull()
@@ -72,30 +84,28 @@ def decode_messages(events: DataFrame, value_col: str = "value") -> DataFrame:
             )
         wrong_type = wrong_type | ~ok
 
-    is_object = F.coalesce(F.expr("schema_of_variant(_v)").startswith("OBJECT<"), F.lit(False))
     reason = (
         F.when(F.col(value_col).isNull(), F.lit("null_value"))
         .when(~F.col("_utf8"), F.lit("not_utf8"))
-        .when(~is_object, F.lit("not_json_object"))
-        .when(F.coalesce(id_type != F.lit("STRING"), F.lit(True)), F.lit("missing_loan_id"))
+        .when(~F.col("_object"), F.lit("not_json_object"))
+        .when(F.coalesce(F.col("_t_id") != F.lit("STRING"), F.lit(True)), F.lit("missing_loan_id"))
         .when(missing_field, F.lit("missing_field"))
         .when(wrong_type, F.lit("wrong_type"))
         .otherwise(F.lit("ok"))
     )
-    with_reason = parsed.withColumn("reason", reason).withColumn(
-        "valid", F.col("reason") == F.lit("ok")
-    )
-    decoded = {
-        "loan_id": F.when(
-            F.col("valid"), F.expr(f"try_variant_get(_v, '$.{MESSAGE_ID_FIELD}', 'string')")
-        )
-    }
+    raw = [F.expr(f"try_variant_get(_v, '$.{MESSAGE_ID_FIELD}', 'string')").alias("_loan_id")]
     for field, column in MESSAGE_NUMBER_FIELDS.items():
         target = "int" if field in INT_FIELDS else "double"
-        decoded[column] = F.when(
-            F.col("valid"), F.expr(f"try_variant_get(_v, '$.{field}', '{target}')")
-        )
-    return with_reason.withColumns(decoded).drop("_text", "_utf8", "_v")
+        raw.append(F.expr(f"try_variant_get(_v, '$.{field}', '{target}')").alias(f"_{column}"))
+    keep = [c for c in events.columns]
+    once = typed.select(
+        *keep, F.inline(F.array(F.struct(reason.alias("reason"), *raw)))
+    )
+    ok = F.col("reason") == F.lit("ok")
+    decoded = [F.when(ok, F.col("_loan_id")).alias("loan_id")] + [
+        F.when(ok, F.col(f"_{c}")).alias(c) for c in MESSAGE_NUMBER_FIELDS.values()
+    ]
+    return once.select(*keep, "reason", ok.alias("valid"), *decoded)
 
 
 def encode_application(

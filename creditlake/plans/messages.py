@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.messages import DOUBLE_FIELDS, INT_FIELDS, decode_messages
 from creditlake.schema import FORM_BOUNDS, MESSAGE_NUMBER_FIELDS, SERVING_NUMBERS
-from creditlake.sources.tables import read_table
+from creditlake.sources.tables import read_table, spread
 
 DECODED_COLUMNS = ["partition", "offset", "loan_id", *SERVING_NUMBERS, "valid"]
 
 
 def decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_messages(read_table(spark, data_dir, "application_events"))
+    return decode_messages(spread(read_table(spark, data_dir, "application_events")))
 
 
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,10 +51,16 @@ def new_output_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/creditlake/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_dir_of(path: str) -> str | None:
-    """The local folder of a ``file:`` or plain path, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over more tasks when it arrives in fewer partitions than cores.
+
+    CPU-heavy per-row work (such as parsing messages) on a table stored in one
+    or two large row groups would otherwise run on one or two cores. When the
+    scan already has enough partitions, as a large table on a cluster does,
+    the input is returned unchanged and no shuffle is added.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)

@@ -29,6 +29,7 @@ from creditlake.functions.scoring import (
     score_columns,
 )
 from creditlake.schema import APPLICATION_EVENT_SCHEMA, APPLICATION_TOPIC
+from creditlake.sources.tables import spread
 
 PREDICTION_SCHEMA = (
     "partition int, offset bigint, loan_id string, p_default double, prediction int, "
@@ -99,7 +100,7 @@ def start_scoring(
     """Start the scoring query; ``available_now`` processes what is there and stops."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
+        decoded = decode_messages(spread(batch)).persist()
         try:
             scored_messages(decoded, model).write.mode("overwrite").parquet(
                 f"{predictions_path}/batch={batch_id}"
