@@ -32,10 +32,10 @@ def load_logistic_weights(weights: DataFrame, model_name: str) -> LogisticWeight
         .select("term", "slot", "weight", "center", "scale")
         .dropDuplicates(["term", "slot"])
     )
-    n_rows = model_rows.count()
-    if n_rows > 4 * (len(SERVING_NUMBERS) + 1):
-        raise ValueError(f"model {model_name!r} has {n_rows} weight rows; expected one per slot")
-    rows = model_rows.collect()
+    most = len(SERVING_NUMBERS) + 1
+    rows = model_rows.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"model {model_name!r} has more than {most} weight rows; expected one per slot")
     by_slot = {}
     for r in rows:
         if r["slot"] in by_slot:

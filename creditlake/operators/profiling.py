@@ -170,15 +170,13 @@ def exact_lower_medians(
         F.col("side").isNotNull()
     )
     histogram = stacked.groupBy("column_name", "side", "value").agg(F.count(F.lit(1)).alias("n"))
-    window_sizes = {
-        r["column_name"]: r["k"]
-        for r in histogram.where(F.col("side") == 0)
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .collect()
-    }
-    small = [c for c in brackets if window_sizes.get(c, 0) <= max_window_values]
-    rows = histogram.where(F.col("column_name").isin(small)).collect() if small else []
+    # A guard on what reaches the driver, not a cap on the result: past it,
+    # every column falls back to the exact aggregate below.
+    limit = max_window_values * len(brackets)
+    rows = histogram.limit(limit + 1).collect()
+    small = list(brackets) if len(rows) <= limit else []
+    if not small:
+        rows = []
 
     per_column: dict[str, dict] = {c: {"below": 0, "values": []} for c in small}
     for r in rows:

@@ -62,7 +62,7 @@ def test_splits_are_disjoint_and_complete(spark, sf001):
     labelled = read_table(spark, sf001, "loan_records").where(F.col("default_flag").isin(0, 1))
     assert split.count() == labelled.count()
     again = sampling.stratified_split(spark, sf001).repartition(3)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, split.collect()))
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, split.collect()))
 
 
 def test_compare_models_laws(spark, sf001):

@@ -56,7 +56,11 @@ def test_projection_reads_only_needed_columns(spark, sf001):
 
 
 def test_band_filter_bounds_reach_the_scan(spark, sf001):
-    plan = _plan(cleaning.median_band_filter(spark, sf001))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        plan = _plan(cleaning.median_band_filter(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(age," in plan and "LessThanOrEqual(months_employed," in plan
 
 
