@@ -26,6 +26,8 @@ from creditlake.functions.scoring import above_threshold
 from creditlake.operators import evaluation as ev
 from creditlake.operators import models as mdl
 from creditlake.operators import sampling as samp
+from creditlake.plans.features import STUDY_SOURCES, forest_importances, study_frame
+from creditlake.plans.ingest import scan_typed
 from creditlake.schema import KEY, LABEL, SERVING_NUMBERS
 from creditlake.sources.tables import new_output_path, read_table
 
@@ -36,7 +38,6 @@ SAMPLE_SALT = "sample:"
 OVERSAMPLE_SALT = "over:"
 STUDY_SPLIT_SALT = "70:"
 TRAIN_FRACTION = 0.8
-PREDICTION_COLUMNS = [KEY, LABEL, "p_default", "prediction"]
 
 
 def loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,8 +293,6 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score newly landed CSV loan rows with the saved serving model, without refitting."""
-    from creditlake.plans.ingest import scan_typed
-
     path = new_output_path(spark, "serving_model")
     train_and_save_at(loans(spark, data_dir), path)
     model = PipelineModel.load(path)
@@ -314,8 +313,6 @@ def model_study(spark: SparkSession, data_dir: str, parallelism: int = 4) -> Dat
     forest grid is tuned on a holdout and the three models are cross-validated
     on the balanced training rows.
     """
-    from creditlake.plans.features import forest_importances, study_frame, STUDY_SOURCES
-
     frame, layout = study_frame(loans(spark, data_dir))
     totals = forest_importances(frame, layout)
     report: list[tuple[str, str, str, float | None]] = [
