@@ -26,7 +26,7 @@ from creditlake.schema import (
     SERVING_NUMBERS,
     STUDY_NUMBERS,
 )
-from creditlake.sources.tables import read_table, shared_root
+from creditlake.sources.tables import read_table, shared_root, spread
 
 RATIO_FEATURES = ["dti", "pti", "credit_utilization", "loan_term"]
 STUDY_SOURCES = RATIO_FEATURES + CATEGORY_COLUMNS
@@ -386,7 +386,7 @@ def forest_importances(frame: DataFrame, layout: StudyLayout, salt: str = IMPORT
     )
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_label", numTrees=50, maxDepth=5, seed=42
-    ).fit(sample)
+    ).fit(spread(sample))
     importances = forest.featureImportances.toArray()
     owners = layout.slot_owners()
     totals = {name: 0.0 for name, _ in layout.widths}
