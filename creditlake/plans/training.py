@@ -148,7 +148,7 @@ def compare_models(spark: SparkSession, data_dir: str, parallelism: int = 4) ->
 
 
 def cross_validate(
-    spark: SparkSession, data_dir: str, folds: int = 5, parallelism: int = 4
+    spark: SparkSession, data_dir: str, folds: int = 5, parallelism: int = 8
 ) -> DataFrame:
     """Five-fold AUC of the logistic, forest and boosted-tree models on the training rows.
 
@@ -303,7 +303,7 @@ def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the study as one report
 
 
-def model_study(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+def model_study(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
     """The study end to end as one long report (section, model, metric, value).
 
     Study features are selected by forest importance; loans are split 70/30

@@ -32,13 +32,18 @@ def shared_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, saved models and written tables.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only when neither is set, as in a local session, a folder is
-    created here and registered as the session's checkpoint directory.
+    directory). Only a local session without either gets a temporary folder,
+    registered as its checkpoint directory; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "set spark.checkpoint.dir to a folder on shared storage; "
+                "jobs keep checkpoints, models and written tables there"
+            )
         root = tempfile.mkdtemp(prefix="creditlake-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

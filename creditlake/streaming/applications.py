@@ -42,9 +42,15 @@ def kafka_application_stream(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str = APPLICATION_TOPIC,
+    max_offsets_per_trigger: int | None = 5_000_000,
     extra_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """The application topic as a stream, from the earliest offset (needs the Kafka connector)."""
+    """The application topic as a stream, from the earliest offset (needs the Kafka connector).
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a backlog (such as
+    the first run from the earliest offset) is worked off in batches of a
+    known size instead of one unbounded batch.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -52,6 +58,8 @@ def kafka_application_stream(
         .option("startingOffsets", "earliest")
         .option("failOnDataLoss", "true")
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in (extra_options or {}).items():
         reader = reader.option(k, v)
     return reader.load()
