@@ -30,9 +30,9 @@ def test_raw_files_become_numbered_lines(spark):
     assert rows[0][:2] == ("batch_1.csv", 1) and rows[1][2].startswith("K1,")
     typed = {r["loan_id"]: r for r in scan_typed(lines).collect()}
     assert set(typed) == {"K1", "K2"} and typed["K2"]["interest_rate"] == 7.25
-    bronze = land_bronze_loans_to(lines, os.path.join(folder, "bronze"))
-    again = land_bronze_loans_to(lines, os.path.join(folder, "bronze"))
-    assert bronze.count() == again.count() == 2
+    first = sorted(map(repr, land_bronze_loans_to(lines, os.path.join(folder, "bronze")).collect()))
+    again = sorted(map(repr, land_bronze_loans_to(lines, os.path.join(folder, "bronze")).collect()))
+    assert len(first) == 2 and first == again
 
 
 def test_records_source_keeps_declared_types(spark):
