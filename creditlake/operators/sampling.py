@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from creditlake.functions.keys import unit_hash
 
+# Above this many copies per minority row, copies are spread by a shuffle.
+SPREAD_COPIES_ABOVE = 64
+
 
 def split_column(key: str, salt: str, train_fraction: float) -> F.Column:
     """'train' when u(salt + key) < train_fraction, else 'test'."""
@@ -82,9 +85,12 @@ def oversample_minority(
         F.col(label) == F.lit(minority),
         F.lit(whole) + F.when(unit_hash(salt, key) < F.lit(extra), 1).otherwise(0),
     ).otherwise(F.lit(1))
-    return df.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))).where(
-        F.col("copy") >= 1
-    )
+    out = df.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    if whole > SPREAD_COPIES_ABOVE:
+        # A small minority repeated many times would leave all copies in the
+        # few tasks that hold it; hash-spread them across the cluster instead.
+        out = out.repartition(F.col(key), F.col("copy"))
+    return out
 
 
 def seeded_shuffle(df: DataFrame, seed: int) -> DataFrame:

@@ -215,3 +215,12 @@ def test_stratified_sample_drops_unlisted_labels(spark):
     df = spark.createDataFrame([("a", 0), ("b", None), ("c", 2)], "loan_id string, y int")
     got = sampling.stratified_sample(df, "loan_id", "y", {0: 1.0}, "s:").collect()
     assert [r["loan_id"] for r in got] == ["a"]
+
+
+def test_heavily_repeated_minority_is_spread(spark):
+    rows = [(f"n{i}", 0) for i in range(700)] + [("d0", 1), ("d1", 1)]
+    df = spark.createDataFrame(rows, "loan_id string, default_flag int").coalesce(1)
+    out = sampling.oversample_minority(df, "loan_id", "default_flag")
+    assert out.where(F.col("default_flag") == 1).count() >= 700
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(loan_id" in plan
