@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditlake.schema import MESSAGE_ID_FIELD, MESSAGE_NUMBER_FIELDS
+from creditlake.schema import MESSAGE_ID_FIELD, MESSAGE_NUMBER_FIELDS, MESSAGE_SCHEMA
 
 INT_FIELDS = [
     "Age",
@@ -48,9 +48,10 @@ def decode_messages(events: DataFrame, value_col: str = "value") -> DataFrame:
     Decoded columns are null unless the message is valid; numbers are kept as
     sent (DTIRatio stays in percent). Out-of-bound values are valid here.
 
-    The message is parsed once per row, and its reason and raw field values are
-    produced together by one generator, so the optimizer cannot copy the
-    parse and the type checks into every column or filter that uses them.
+    The message is parsed once per row; its reason and its body, read through
+    the declared message schema, are produced together by one generator, so
+    the optimizer cannot copy the parse and the type checks into every column
+    or filter that uses them.
     """
     text = F.col(value_col).cast("string")
     parsed = events.withColumns(
@@ -93,17 +94,15 @@ def decode_messages(events: DataFrame, value_col: str = "value") -> DataFrame:
         .when(wrong_type, F.lit("wrong_type"))
         .otherwise(F.lit("ok"))
     )
-    raw = [F.expr(f"try_variant_get(_v, '$.{MESSAGE_ID_FIELD}', 'string')").alias("_loan_id")]
-    for field, column in MESSAGE_NUMBER_FIELDS.items():
-        target = "int" if field in INT_FIELDS else "double"
-        raw.append(F.expr(f"try_variant_get(_v, '$.{field}', '{target}')").alias(f"_{column}"))
+    body = F.expr(f"try_variant_get(_v, '$', '{MESSAGE_SCHEMA.simpleString()}')")
     keep = [c for c in events.columns]
     once = typed.select(
-        *keep, F.inline(F.array(F.struct(reason.alias("reason"), *raw)))
+        *keep, F.inline(F.array(F.struct(reason.alias("reason"), body.alias("_body"))))
     )
     ok = F.col("reason") == F.lit("ok")
-    decoded = [F.when(ok, F.col("_loan_id")).alias("loan_id")] + [
-        F.when(ok, F.col(f"_{c}")).alias(c) for c in MESSAGE_NUMBER_FIELDS.values()
+    decoded = [F.when(ok, F.col(f"_body.{MESSAGE_ID_FIELD}")).alias("loan_id")] + [
+        F.when(ok, F.col(f"_body.{field}")).alias(column)
+        for field, column in MESSAGE_NUMBER_FIELDS.items()
     ]
     return once.select(*keep, "reason", ok.alias("valid"), *decoded)
 

@@ -102,6 +102,15 @@ MESSAGE_NUMBER_FIELDS = {
     "DTIRatio": "dti_ratio",
 }
 
+# Declared schema of an application message body (field names are case-sensitive).
+MESSAGE_SCHEMA = T.StructType(
+    [T.StructField(MESSAGE_ID_FIELD, T.StringType())]
+    + [
+        T.StructField(field, T.DoubleType() if column in DOUBLE_NUMBERS else T.IntegerType())
+        for field, column in MESSAGE_NUMBER_FIELDS.items()
+    ]
+)
+
 # Inclusive bounds of the scoring form's number inputs; dti_ratio is in percent.
 FORM_BOUNDS = {
     "age": (18, 100),
