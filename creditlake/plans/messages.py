@@ -120,6 +120,8 @@ WITH t AS (
 
 
 _DECODED = _decode_cte()
+# Every message with its reason and decoded fields, as a WITH clause ending in table d.
+DECODED_MESSAGES_CTE = _DECODED
 
 JSON_DECODE_SQL = (
     _DECODED
