@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from creditlake.functions.messages import REASONS
 from creditlake.plans import messages
 from creditlake.plans.ingest import csv_lines_from_files, land_bronze_loans_to, scan_typed
@@ -80,3 +82,27 @@ def test_quality_reasons_cover_every_message(spark, sf001):
     decoded = messages.json_decode(spark, sf001)
     assert sum(report.values()) == decoded.count()
     assert report["ok"] == decoded.where("valid").count()
+
+
+def test_landing_fails_on_unreadable_input(spark):
+    from pyspark.errors import AnalysisException
+
+    from creditlake.plans.ingest import land_bronze_loans
+
+    with pytest.raises(AnalysisException):
+        land_bronze_loans(spark, tempfile.mkdtemp(prefix="empty-") + "/missing")
+
+
+def test_saved_model_is_overwritten_in_place(spark, sf0001):
+    from pyspark.ml import PipelineModel
+
+    from creditlake.plans.training import train_and_save_at
+    from creditlake.sources.tables import read_table
+
+    path = tempfile.mkdtemp(prefix="model-") + "/serving"
+    loans = read_table(spark, sf0001, "loan_records")
+    first = dict(train_and_save_at(loans, path))
+    second = dict(train_and_save_at(loans, path))
+    assert first == second
+    model = PipelineModel.load(path)
+    assert model.transform(loans.limit(3)).count() == 3
