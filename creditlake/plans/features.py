@@ -325,17 +325,17 @@ def study_frame(df: DataFrame) -> tuple[DataFrame, StudyLayout]:
 
     Median fill → 'Unknown' categories → one row per loan → category encoding
     fitted on those rows → sequential median band filter → ratios, logs and
-    the assembled ``raw_features``. The deduplicated, encoded rows are
-    checkpointed to the shared checkpoint folder so the band filter's repeated
-    median passes do not recompute the fills and the deduplication.
+    the assembled ``raw_features``. The deduplicated rows are checkpointed to
+    the shared checkpoint folder, so the encoding fit and the band filter's
+    repeated median passes do not recompute the fills and the deduplication.
     """
     cleaned = clean.dedupe_by_key(
         clean.fill_text(clean.fill_median(df, STUDY_NUMBERS), CATEGORY_COLUMNS, "Unknown"), KEY
     )
+    shared_root(df.sparkSession)
+    cleaned = cleaned.checkpoint(eager=True)
     dictionaries, encoding = feat.fit_category_encoding(cleaned, CATEGORY_COLUMNS)
     encoded = feat.apply_category_encoding(cleaned, dictionaries, encoding, index_suffix=None)
-    shared_root(df.sparkSession)
-    encoded = encoded.checkpoint(eager=True)
     banded = clean.median_band_filter(encoded, STUDY_NUMBERS)
     ratios = banded.select(
         KEY,
