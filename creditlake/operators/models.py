@@ -74,11 +74,17 @@ def logistic_regression(max_iter: int, scale: bool = True) -> LogisticRegression
 
 
 def decision_tree(max_depth: int = 10) -> DecisionTreeClassifier:
-    return with_io(DecisionTreeClassifier(maxDepth=max_depth, seed=SEED))
+    return with_io(DecisionTreeClassifier(maxDepth=max_depth, seed=SEED, cacheNodeIds=True))
 
 
 def random_forest(num_trees: int = 50, max_depth: int = 5) -> RandomForestClassifier:
-    return with_io(RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, seed=SEED))
+    """A seeded forest; node ids are cached between levels so deep trees do not rescan
+    the training rows to route them (a speed setting only)."""
+    return with_io(
+        RandomForestClassifier(
+            numTrees=num_trees, maxDepth=max_depth, seed=SEED, cacheNodeIds=True
+        )
+    )
 
 
 def gradient_boosted_trees(max_iter: int = 10, max_depth: int = 5) -> GBTClassifier:
