@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.scoring import load_logistic_weights, percent_inputs, score_columns
+from creditlake.plans.messages import DECODED_MESSAGES_CTE
+from creditlake.plans.scoring import fixed_model_margin_sql
 from creditlake.schema import CATEGORY_COLUMNS, LABEL
 from creditlake.sources import csv_lines
 from creditlake.sources.tables import new_output_path, read_table, table_path
@@ -69,6 +71,13 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, f"{out}/rejects", REJECT_SCHEMA)
 
 
+def _stream_rejects_sql() -> str:
+    return DECODED_MESSAGES_CTE + 'SELECT "partition", "offset", reason FROM d WHERE reason <> \'ok\''
+
+
+STREAM_REJECTS_SQL = _stream_rejects_sql()
+
+
 def daily_form_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of form traffic: submissions, mean probability of each fixed model and
     the serving model's share of predicted defaults, for watching score drift.
@@ -104,9 +113,7 @@ def daily_form_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _form_p_sql(model: str) -> str:
-    from creditlake.plans.scoring import _weights_cte
-
-    return f"1.0 / (1.0 + exp(-({_weights_cte(model, 'dti_ratio / 100.0')})))"
+    return f"1.0 / (1.0 + exp(-({fixed_model_margin_sql(model, 'dti_ratio / 100.0')})))"
 
 
 DAILY_FORM_SCORES_SQL = f"""

@@ -40,6 +40,11 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_loans(spark, data_dir).select(KEY, "margin", "p_default", "prediction")
 
 
+def fixed_model_margin_sql(model: str, dti_expr: str = "dti_ratio") -> str:
+    """SQL for a fixed model's margin over the nine number columns (null if any is missing)."""
+    return _weights_cte(model, dti_expr)
+
+
 def _weights_cte(model: str, dti_expr: str = "dti_ratio", table: str = "loan_records") -> str:
     terms = " + ".join(
         f"(SELECT weight FROM model_weights WHERE model_name = '{model}' AND slot = {i + 1}) * "

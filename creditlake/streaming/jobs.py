@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditlake.functions.scoring import load_logistic_weights
+from creditlake.plans.messages import DECODED_MESSAGES_CTE
+from creditlake.plans.scoring import fixed_model_margin_sql
 from creditlake.sources.tables import new_output_path, read_table, table_path
 from creditlake.streaming.applications import (
     PREDICTION_SCHEMA,
@@ -48,3 +50,21 @@ def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "model_weights"),
         new_output_path(spark, "stream_scores"),
     )
+
+
+def _stream_scores_sql() -> str:
+    margin = fixed_model_margin_sql("serving_lr", "dti_ratio / 100.0")
+    return (
+        DECODED_MESSAGES_CTE
+        + f""", z AS (SELECT "partition", "offset", loan_id, {margin} AS margin FROM d WHERE reason = 'ok'),
+p AS (SELECT *, 1.0 / (1.0 + exp(-margin)) AS p_default FROM z)
+SELECT "partition", "offset", loan_id, p_default,
+       CAST(CASE WHEN p_default > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS prediction,
+       CASE WHEN p_default > 0.5 THEN 'The borrower did not repay the loan as agreed.'
+            ELSE 'The borrower successfully repaid the loan as per the terms of the agreement.' END
+         AS outcome
+FROM p"""
+    )
+
+
+STREAM_SCORE_APPLICATIONS_SQL = _stream_scores_sql()
