@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.scoring import load_logistic_weights, percent_inputs, score_columns
+from creditlake.plans import ingest as ingest_sql
 from creditlake.plans.messages import DECODED_MESSAGES_CTE
 from creditlake.plans.scoring import fixed_model_margin_sql
 from creditlake.schema import CATEGORY_COLUMNS, LABEL
@@ -59,6 +60,9 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
+CSV_QUARANTINE_SQL = ingest_sql.CSV_QUARANTINE_SQL
+
+
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the streaming scorer sent to its reject output, with partition, offset, reason."""
     out = new_output_path(spark, "stream_rejects")
