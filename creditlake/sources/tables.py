@@ -44,9 +44,8 @@ def shared_root(spark: SparkSession) -> str:
                 "set spark.checkpoint.dir to a folder on shared storage; "
                 "jobs keep checkpoints, models and written tables there"
             )
-        root = tempfile.mkdtemp(prefix="creditlake-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="creditlake-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -106,3 +106,41 @@ def test_saved_model_is_overwritten_in_place(spark, sf0001):
     assert first == second
     model = PipelineModel.load(path)
     assert model.transform(loans.limit(3)).count() == 3
+
+
+class _Conf:
+    def __init__(self, value):
+        self.value = value
+
+    def get(self, key, default=None):
+        return self.value if key == "spark.checkpoint.dir" else default
+
+
+class _Context:
+    def __init__(self, master, checkpoint=None):
+        self.master = master
+        self.checkpoint = checkpoint
+
+    def getCheckpointDir(self):
+        return self.checkpoint
+
+    def setCheckpointDir(self, path):
+        self.checkpoint = f"file:{path}/run"
+
+
+class _Session:
+    def __init__(self, conf_value, master, checkpoint=None):
+        self.conf = _Conf(conf_value)
+        self.sparkContext = _Context(master, checkpoint)
+
+
+def test_shared_root_prefers_the_cluster_setting():
+    from creditlake.sources.tables import shared_root
+
+    assert shared_root(_Session("s3a://bucket/ckpt/", "yarn")) == "s3a://bucket/ckpt"
+    assert shared_root(_Session(None, "yarn", "hdfs:///ckpt/abc")) == "hdfs:///ckpt/abc"
+    local = _Session(None, "local[4]")
+    root = shared_root(local)
+    assert root.startswith("file:") and shared_root(local) == root
+    with pytest.raises(ValueError):
+        shared_root(_Session(None, "spark://cluster:7077"))
