@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlake.functions.scoring import load_logistic_weights, percent_inputs, score_columns
@@ -54,6 +54,55 @@ DEFAULT_RATE_BY_CATEGORY_SQL = "\nUNION ALL\n".join(
 )
 
 
+def _category_counts(df: DataFrame, rows_name: str) -> DataFrame:
+    pairs = F.inline(
+        F.array(
+            *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORY_COLUMNS]
+        )
+    )
+    counts = df.select(pairs).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias(rows_name))
+    return counts
+
+
+def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each category value (null included) among existing loan rows and among the
+    newly landed CSV rows, and the change between them, to catch spelling and case drift in
+    a new batch before it is encoded.
+
+    Both sides are aggregated first; the full outer join then runs over the
+    small per-value counts, and shares divide by per-column totals taken with a
+    window over those counts.
+    """
+    records = _category_counts(read_table(spark, data_dir, "loan_records"), "records_rows")
+    landed_rows, _ = csv_lines.parse_typed(read_table(spark, data_dir, "loan_csv_lines"))
+    landed = _category_counts(landed_rows, "landed_rows")
+    joined = records.join(
+        landed,
+        (records["column_name"] == landed["column_name"])
+        & records["value"].eqNullSafe(landed["value"]),
+        "full_outer",
+    ).select(
+        F.coalesce(records["column_name"], landed["column_name"]).alias("column_name"),
+        F.when(records["column_name"].isNotNull(), records["value"])
+        .otherwise(landed["value"])
+        .alias("value"),
+        F.coalesce(F.col("records_rows"), F.lit(0)).alias("records_rows"),
+        F.coalesce(F.col("landed_rows"), F.lit(0)).alias("landed_rows"),
+    )
+    per_column = Window.partitionBy("column_name")
+    records_share = F.col("records_rows") / F.sum("records_rows").over(per_column)
+    landed_share = F.col("landed_rows") / F.sum("landed_rows").over(per_column)
+    return joined.select(
+        "column_name",
+        "value",
+        "records_rows",
+        "landed_rows",
+        records_share.alias("records_share"),
+        landed_share.alias("landed_share"),
+        (landed_share - records_share).alias("share_change"),
+    )
+
+
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV lines the typed parse rejects, with the reason for each."""
     _, rejected = csv_lines.parse_typed(read_table(spark, data_dir, "loan_csv_lines"))
@@ -63,6 +112,35 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_QUARANTINE_SQL = ingest_sql.CSV_QUARANTINE_SQL
 
 
+def _category_drift_sql() -> str:
+    def counts(table: str, name: str) -> str:
+        return "\nUNION ALL\n".join(
+            f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS {name} FROM {table} GROUP BY {c}"
+            for c in CATEGORY_COLUMNS
+        )
+
+    return (
+        ingest_sql.TYPED_CSV_CTE
+        + f""", r AS ({counts('loan_records', 'records_rows')}),
+l AS ({counts('t', 'landed_rows')}),
+j AS (
+  SELECT coalesce(r.column_name, l.column_name) AS column_name,
+         CASE WHEN r.column_name IS NOT NULL THEN r.value ELSE l.value END AS value,
+         coalesce(records_rows, 0) AS records_rows, coalesce(landed_rows, 0) AS landed_rows
+  FROM r FULL OUTER JOIN l ON r.column_name = l.column_name AND r.value IS NOT DISTINCT FROM l.value
+)
+SELECT column_name, value, records_rows, landed_rows,
+       records_rows::DOUBLE / sum(records_rows) OVER (PARTITION BY column_name) AS records_share,
+       landed_rows::DOUBLE / sum(landed_rows) OVER (PARTITION BY column_name) AS landed_share,
+       landed_rows::DOUBLE / sum(landed_rows) OVER (PARTITION BY column_name)
+         - records_rows::DOUBLE / sum(records_rows) OVER (PARTITION BY column_name) AS share_change
+FROM j"""
+    )
+
+
+CATEGORY_DRIFT_SQL = _category_drift_sql()
+
+
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the streaming scorer sent to its reject output, with partition, offset, reason."""
     out = new_output_path(spark, "stream_rejects")
