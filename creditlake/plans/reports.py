@@ -210,3 +210,76 @@ SELECT day_start, count(*) AS submissions, avg(ps) AS mean_p_serving, avg(pc) AS
        avg(pl) AS mean_p_legacy, avg(CASE WHEN ps > 0.5 THEN 1.0 ELSE 0.0 END) AS serving_default_share
 FROM p GROUP BY day_start
 """
+
+
+FORM_INPUTS = [
+    "age",
+    "income",
+    "loan_amount",
+    "credit_score",
+    "months_employed",
+    "num_credit_lines",
+    "interest_rate",
+    "loan_term",
+    "dti_ratio",
+    "education",
+    "marital_status",
+    "loan_purpose",
+    "has_mortgage",
+    "has_cosigner",
+]
+
+
+def flag_repeats(
+    df: DataFrame, key: list[str], time_col: str, id_col: str, gap_seconds: int
+) -> DataFrame:
+    """Add ``previous_at`` (the latest earlier row of the same key) and ``is_repeat``
+    (that row is at most ``gap_seconds`` earlier).
+
+    Rows are ordered by time, then id. A window over the whole key would put a
+    key with a third of all rows into one task, so windows run per key and
+    time bucket of ``gap_seconds``; the first row of each bucket takes the
+    latest time of the key's previous non-empty bucket, found by a window over
+    the per-bucket maxima (one row per key and bucket) and joined back.
+    """
+    bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(gap_seconds * 1_000_000)).cast("bigint")
+    rows = df.withColumn("_bucket", bucket)
+    group = [*key, "_bucket"]
+    in_bucket = Window.partitionBy(*group).orderBy(time_col, id_col)
+    rows = rows.withColumn("_prev_in_bucket", F.lag(time_col).over(in_bucket))
+    maxima = rows.groupBy(*group).agg(F.max(time_col).alias("_bucket_max"))
+    by_bucket = Window.partitionBy(*key).orderBy("_bucket")
+    carried = maxima.select(*group, F.lag("_bucket_max").over(by_bucket).alias("_carried"))
+    rows = rows.alias("r").join(
+        carried.alias("c"),
+        [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in group],
+        "inner",
+    ).select("r.*", F.col("c._carried"))
+    previous = F.coalesce(F.col("_prev_in_bucket"), F.col("_carried"))
+    gap = F.unix_micros(F.col(time_col)) - F.unix_micros(previous)
+    return rows.select(
+        *df.columns,
+        previous.alias("previous_at"),
+        F.coalesce(gap <= F.lit(gap_seconds * 1_000_000), F.lit(False)).alias("is_repeat"),
+    )
+
+
+def form_double_submissions(spark: SparkSession, data_dir: str, gap_seconds: int = 60) -> DataFrame:
+    """Every form submission flagged when the same session sent identical inputs at most
+    ``gap_seconds`` earlier; keeping the unflagged rows collapses double submissions."""
+    forms = read_table(spark, data_dir, "form_submissions")
+    flagged = flag_repeats(forms, ["session_id", *FORM_INPUTS], "submitted_at", "submission_id", gap_seconds)
+    return flagged.select("submission_id", "session_id", "submitted_at", "previous_at", "is_repeat")
+
+
+FORM_DOUBLE_SUBMISSIONS_SQL = f"""
+WITH p AS (
+  SELECT submission_id, session_id, submitted_at,
+         lag(submitted_at) OVER (PARTITION BY session_id, {", ".join(FORM_INPUTS)}
+                                 ORDER BY submitted_at, submission_id) AS previous_at
+  FROM form_submissions
+)
+SELECT submission_id, session_id, submitted_at, previous_at,
+       coalesce(epoch_us(submitted_at) - epoch_us(previous_at) <= 60000000, false) AS is_repeat
+FROM p
+"""

@@ -224,3 +224,30 @@ def test_heavily_repeated_minority_is_spread(spark):
     assert out.where(F.col("default_flag") == 1).count() >= 700
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning(loan_id" in plan
+
+
+def test_repeat_flags_match_brute_force_across_buckets(spark):
+    import datetime as dt
+
+    from creditlake.plans.reports import flag_repeats
+
+    base = dt.datetime(2026, 3, 1, 0, 0, 0)
+    # Submissions made up for the test: one hot session with many identical inputs across
+    # bucket edges, ties in time, and a second key that never repeats within the gap.
+    offsets = [0, 5, 59, 60, 61, 121, 179, 179, 400, 459, 460, 1000]
+    rows = [(i, "hot", 1, base + dt.timedelta(seconds=s)) for i, s in enumerate(offsets)]
+    rows += [(100 + i, "cold", 1, base + dt.timedelta(seconds=s)) for i, s in enumerate([0, 61, 200])]
+    rows += [(200, "hot", 2, base + dt.timedelta(seconds=5))]
+    df = spark.createDataFrame(rows, "id long, session string, amount int, t timestamp").repartition(3)
+    got = {
+        r["id"]: (r["previous_at"], r["is_repeat"])
+        for r in flag_repeats(df, ["session", "amount"], "t", "id", 60).collect()
+    }
+    want = {}
+    for i, session, amount, t in rows:
+        earlier = [
+            (t2, i2) for i2, s2, a2, t2 in rows if (s2, a2) == (session, amount) and (t2, i2) < (t, i)
+        ]
+        prev = max(earlier)[0] if earlier else None
+        want[i] = (prev, prev is not None and (t - prev).total_seconds() <= 60)
+    assert got == want
