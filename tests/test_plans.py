@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from creditlake.plans import cleaning, features, messages, profiling, sampling, scoring
+from creditlake.plans import cleaning, features, messages, profiling, reports, sampling, scoring
 
 
 def _plan(df) -> str:
@@ -35,6 +35,10 @@ LAZY_JOBS = [
     messages.json_decode,
     messages.latest_application_per_loan,
     messages.message_quality_report,
+    reports.default_rate_by_category,
+    reports.category_drift,
+    reports.form_double_submissions,
+    reports.daily_form_scores,
 ]
 
 
@@ -67,3 +71,8 @@ def test_band_filter_bounds_reach_the_scan(spark, sf001):
 def test_dedupe_aggregates_partially_before_the_shuffle(spark, sf001):
     plan = _plan(cleaning.dedupe_by_key(spark, sf001))
     assert "partial_min" in plan
+
+
+def test_double_submission_windows_are_bucketed(spark, sf001):
+    plan = _plan(reports.form_double_submissions(spark, sf001))
+    assert "_bucket" in plan and "Window [lag(submitted_at" in plan
