@@ -144,3 +144,17 @@ def test_shared_root_prefers_the_cluster_setting():
     assert root.startswith("file:") and shared_root(local) == root
     with pytest.raises(ValueError):
         shared_root(_Session(None, "spark://cluster:7077"))
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from creditlake.__main__ import available_jobs, main
+
+    assert "clean_loans" in available_jobs() and "loans" not in available_jobs()
+    out = tempfile.mkdtemp(prefix="cli-") + "/clean"
+    assert main(["run", "class_filter", "--data", sf0001, "--out", out]) == 0
+    written = spark.read.parquet(out)
+    from creditlake.plans.cleaning import class_filter
+
+    assert written.count() == class_filter(spark, sf0001).count()
+    with pytest.raises(Exception):
+        main(["run", "class_filter", "--data", sf0001, "--out", out])
