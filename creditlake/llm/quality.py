@@ -19,13 +19,15 @@ from creditlake.llm.hashing import PRIMES, in_chunks, word_spans, xxh64_spans
 from creditlake.llm.samples import held_out
 from creditlake.sources.tables import read_table
 
-BUCKETS = 1 << 17
-DIMENSIONS = 8
+BUCKETS = 1 << 16
+DIMENSIONS = 4
 GRAMS = (3, 4)
+#: The bucket of every word that repeats the word before it.
+SAME_WORD = 0
 #: Labelled texts of each label that the model learns from, about.
 SAMPLE_PER_LABEL = 2_500
-EPOCHS = 12
-BATCH = 64
+STEPS = 800
+BATCH = 32
 RATE = 0.5
 THRESHOLD = 0.7
 
@@ -39,14 +41,19 @@ class QualityModel:
 
 
 def features(joined: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all words and n-grams of texts joined by single spaces, and each one's text.
+    """Buckets of all words, n-grams and repeated words of texts joined by single spaces,
+    and each one's text.
 
     N-grams are bytes within a word, with the space on either side of it.
     """
     data, starts, ends, words = word_spans(joined)
     texts = np.repeat(np.arange(len(joined)), words)
-    buckets, owners = [(xxh64_spans(data, starts, ends, 0) >> np.uint64(32)).astype(np.int64) % BUCKETS], [texts]
+    hashes = xxh64_spans(data, starts, ends, 0)
+    buckets, owners = [(hashes >> np.uint64(32)).astype(np.int64) % BUCKETS], [texts]
     if len(data):
+        same = np.flatnonzero((hashes[1:] == hashes[:-1]) & (texts[1:] == texts[:-1])) + 1
+        buckets.append(np.full(len(same), SAME_WORD))
+        owners.append(texts[same])
         padded = b" " + data + b" \0\0\0\0"
         owner = np.repeat(texts, ends - starts + 1)  # of each byte and the space behind it
         spaces = np.frombuffer(padded, np.uint8) == 32
@@ -79,31 +86,29 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> QualityModel:
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
     past = np.full(BUCKETS, 1e-8, np.float32)
-    for epoch in range(EPOCHS):
-        rate = RATE * (1 - epoch / EPOCHS)
-        order = rng.permutation(len(bags))
-        for first in range(0, len(order), BATCH):
-            batch = order[first : first + BATCH]
-            sizes = [len(bags[i][0]) for i in batch]
-            bucket = np.concatenate([bags[i][0] for i in batch])
-            share = np.concatenate([bags[i][1] for i in batch])
-            text = np.repeat(np.arange(len(batch)), sizes)
-            average = np.zeros((len(batch), DIMENSIONS), np.float32)
-            filled = np.flatnonzero(sizes)
-            if len(filled):
-                starts = (np.cumsum(sizes) - sizes)[filled]
-                average[filled] = np.add.reduceat(vectors[bucket] * share[:, None], starts)
-            logits = average @ softmax + bias
-            odds = np.exp(logits - logits.max(1, keepdims=True))
-            error = odds / odds.sum(1, keepdims=True)
-            error[np.arange(len(batch)), labels[batch]] -= 1
-            pushed = error @ softmax.T
-            softmax -= rate * average.T @ error
-            bias -= rate * error.mean(0)
-            used, place = np.unique(bucket, return_inverse=True)
-            step = np.stack([np.bincount(place, share * pushed[text, d], len(used)) for d in range(DIMENSIONS)], 1)
-            past[used] += (step**2).mean(1)
-            vectors[used] -= (0.1 * rate / np.sqrt(past[used]))[:, None] * step
+    order = np.concatenate([rng.permutation(len(bags)) for _ in range(-(-STEPS * BATCH // len(bags)))])
+    for step in range(STEPS):
+        rate = RATE * (1 - step / STEPS)
+        batch = order[step * BATCH : (step + 1) * BATCH]
+        sizes = [len(bags[i][0]) for i in batch]
+        bucket = np.concatenate([bags[i][0] for i in batch])
+        share = np.concatenate([bags[i][1] for i in batch])
+        text = np.repeat(np.arange(len(batch)), sizes)
+        average = np.zeros((len(batch), DIMENSIONS), np.float32)
+        filled = np.flatnonzero(sizes)
+        if len(filled):
+            starts = (np.cumsum(sizes) - sizes)[filled]
+            average[filled] = np.add.reduceat(vectors[bucket] * share[:, None], starts)
+        logits = average @ softmax + bias
+        odds = np.exp(logits - logits.max(1, keepdims=True))
+        error = odds / odds.sum(1, keepdims=True)
+        error[np.arange(len(batch)), labels[batch]] -= 1
+        pushed = error @ softmax.T
+        softmax -= rate * average.T @ error
+        bias -= rate * error.mean(0)
+        slope = np.stack([np.bincount(bucket, share * pushed[text, d], BUCKETS) for d in range(DIMENSIONS)], 1)
+        past += (slope**2).mean(1)
+        vectors -= (0.1 * rate / np.sqrt(past))[:, None] * slope
     toward = softmax[:, 1] - softmax[:, 0]
     return QualityModel(vectors @ toward, float(bias[1] - bias[0]))
 
