@@ -8,6 +8,7 @@ and different values never share one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,14 +24,22 @@ ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![/.-]?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)"
-SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
-PRIVATE = "|".join((EMAIL, PHONE, ADDRESS, DATE, SOCIAL, CARD, SECRET))
+SECRET = r"(?<![0-9A-Za-z])(?:(?=[a-f]*\d)[0-9a-f]{32,64}|(?=[A-F]*\d)[0-9A-F]{32,64})(?![0-9A-Za-z])"
+#: One look at the next character rules out most places before the patterns are tried.
+PRIVATE = f"(?=[\\d+])(?:{'|'.join((PHONE, ADDRESS, DATE, SOCIAL, CARD))})|(?=[\\da-fA-F]{{8}}){SECRET}|{EMAIL}"
+#: Every private value has one of these characters.
+TELLTALE = r"[\d@]"
 #: Dates are permuted within one cycle of the calendar, 1800 to 2199: 27 x 5411 days.
 FIRST_DAY, DAY_PARTS = "1800-01-01", (27, 5411)
 
 
-def permuted(left: Column, right: Column, lefts: Column, rights: Column, key: str, kind: str) -> tuple[Column, Column]:
-    """A keyed permutation of the pairs (left, right) below (lefts, rights).
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def permuted(left: Column, right: Column, lefts: Column, rights: Column, key: str, kind: str) -> Column:
+    """A keyed permutation of the pairs (a, b) below (lefts, rights), applied to (left, right).
 
     Every round adds to one half a keyed hash of the other one, which can be undone
     with the key; so no two pairs meet.
@@ -49,8 +58,7 @@ def permuted(left: Column, right: Column, lefts: Column, rights: Column, key: st
         )
 
     start = F.struct(left.cast("long").alias("a"), right.cast("long").alias("b"))
-    out = F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turned)
-    return out["a"], out["b"]
+    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turned)
 
 
 def permuted_digits(digits: Column, key: str, kind: str) -> Column:
@@ -58,32 +66,40 @@ def permuted_digits(digits: Column, key: str, kind: str) -> Column:
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = (F.length(digits) - half).cast("int")
     power = lambda n: F.pow(F.lit(10.0), n).cast("long")
-    a, b = permuted(digits.substr(F.lit(1), half), digits.substr(half + 1, rest), power(half), power(rest), key, kind)
-    return F.concat(F.lpad(a.cast("string"), half, F.lit("0")), F.lpad(b.cast("string"), rest, F.lit("0")))
+    padded = lambda x, size: F.lpad(x.cast("string"), size, F.lit("0"))
+    pair = permuted(digits.substr(F.lit(1), half), digits.substr(half + 1, rest), power(half), power(rest), key, kind)
+    return bound(pair, lambda p: F.concat(padded(p["a"], half), padded(p["b"], rest)))
 
 
 def _in_format(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced, in order, by ``digits``."""
     places = F.sequence(F.lit(1), F.length(value))
     number = lambda i: F.length(F.regexp_replace(value.substr(F.lit(1), i), r"\D", ""))
-    put = lambda i: F.when(value.substr(i, F.lit(1)).rlike(r"\d"), digits.substr(number(i), F.lit(1))).otherwise(value.substr(i, F.lit(1)))
-    return F.array_join(F.transform(places, put), "")
+    own = lambda i: value.substr(i, F.lit(1))
+    put = lambda new: lambda i: F.when(own(i).rlike(r"\d"), new.substr(number(i), F.lit(1))).otherwise(own(i))
+    return bound(digits, lambda new: F.array_join(F.transform(places, put(new)), ""))
 
 
 def _card(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
-    payload = permuted_digits(digits.substr(F.lit(1), F.length(digits) - 1), key, "card")
     valid = lambda number: F.call_function("luhn_check", number)
-    last = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda c: valid(F.concat(payload, c.cast("string"))))[0]
-    return F.when(valid(digits), _in_format(value, F.concat(payload, last.cast("string")))).otherwise(value)
+
+    def checked(payload: Column) -> Column:
+        """``payload`` with the last digit that makes it valid."""
+        whole = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda last: F.concat(payload, last.cast("string")))
+        return F.filter(whole, valid)[0]
+
+    moved = bound(permuted_digits(digits.substr(F.lit(1), F.length(digits) - 1), key, "card"), checked)
+    return F.when(valid(digits), _in_format(value, moved)).otherwise(value)
 
 
 def _date(value: Column, key: str) -> Column:
     def of(form: str) -> Column:
         day = F.date_diff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         lefts, rights = DAY_PARTS
-        a, b = permuted(F.floor(day / rights), day % rights, F.lit(lefts), F.lit(rights), key, "date")
-        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (a * rights + b).cast("int"))
+        pair = permuted(F.floor(day / rights), day % rights, F.lit(lefts), F.lit(rights), key, "date")
+        number = bound(pair, lambda p: (p["a"] * rights + p["b"]).cast("int"))
+        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), number)
         return F.when(day.between(0, lefts * rights - 1), F.date_format(moved, form)).otherwise(value)
 
     return F.when(value.contains("-"), of("yyyy-MM-dd")).when(value.contains("/"), of("MM/dd/yyyy")).otherwise(of("dd.MM.yyyy"))
@@ -91,8 +107,9 @@ def _date(value: Column, key: str) -> Column:
 
 def _address(value: Column, key: str) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
-    a, b = permuted(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key, "address")
-    moved = F.concat_ws(".", *[x.cast("string") for half in (a, b) for x in (F.floor(half / 256), half % 256)])
+    pair = permuted(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key, "address")
+    written = lambda p: [x.cast("string") for half in (p["a"], p["b"]) for x in (F.floor(half / 256), half % 256)]
+    moved = bound(pair, lambda p: F.concat_ws(".", *written(p)))
     return F.when(F.forall(parts, lambda x: x < 256), moved).otherwise(value)
 
 
@@ -131,14 +148,14 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"]).alias("row")
     text = F.col(f"row.`{text_col}`")
-    found = docs.select(row).withColumn("found", F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0)))
+    found = docs.select(row).withColumn("found", F.when(text.rlike(TELLTALE), F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))))
     moved = found.withColumn("moved", F.transform("found", lambda value: pseudonym(value, key)))
     pieces = F.zip_with(F.split(text, PRIVATE, -1), "moved", lambda before, value: F.concat(before, F.coalesce(value, F.lit(""))))
     replaced = F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(text)
     changed = F.size(F.filter(F.arrays_zip("found", "moved"), lambda pair: pair["found"] != pair["moved"]))
     return moved.select(
         *[replaced.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns if c != "n_replaced"],
-        F.greatest(changed, F.lit(0)).alias("n_replaced"),
+        F.greatest(changed, F.lit(0)).cast("int").alias("n_replaced"),
     )
 
 

@@ -150,6 +150,16 @@ def group_near_copies(
     )
 
 
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the documents whose group of near copies has a smaller id.
+
+    Rows that repeat the staying id are that same document and stay; a row without an id
+    can't be told from the others and stays too.
+    """
+    gone = group_near_copies(docs, id_col, text_col).where(F.col(id_col) != F.col("component_id"))
+    return docs.join(gone.select(id_col), id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents say nearly the same: each one's fingerprint and group."""
     return group_near_copies(read_table(spark, data_dir, "documents"))
