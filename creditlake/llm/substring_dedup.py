@@ -133,7 +133,7 @@ def _with_places(docs: DataFrame, places: DataFrame, how: str) -> DataFrame:
 
 
 def _open_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Two hashes and the place of every window in the open runs of each document."""
+    """A hash of 96 bits, in two parts, and the place of every window in the open runs."""
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -147,12 +147,12 @@ def _open_windows(docs: DataFrame, window: int) -> DataFrame:
                 at = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
                 own = part.iloc[words.text[at]]
                 yield pd.DataFrame({
-                    "one": words.hashed(at, at + window).view(np.int64), "two": words.hashed(at, at + window, 1).view(np.int64),
+                    "one": words.hashed(at, at + window).view(np.int64), "two": (words.hashed(at, at + window, 1) >> np.uint64(32)).astype(np.uint32).view(np.int32),
                     "id": own["id"].to_numpy(), "part": own["part"].to_numpy(), "start": at - words.first[words.text[at]],
                 })
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(windows, f"one long, two long, id {kind}, part int, start int")
+    return docs.mapInPandas(windows, f"one long, two int, id {kind}, part int, start int")
 
 
 def without_repeats(text: str | None, starts: np.ndarray | None, windows: np.ndarray | None, window: int) -> tuple[int, list[bytes]]:
