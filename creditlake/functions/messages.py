@@ -37,6 +37,11 @@ REASONS = [
     "ok",
 ]
 
+# The parser stops after the first value of a text. What follows it breaks the text
+# inside brackets or inside braces, so a text that parses in both is one value.
+ONE_VALUE = """CASE WHEN _utf8 AND try_parse_json(concat('[', _text, ']')) IS NOT NULL
+THEN variant_get(try_parse_json(concat('{"v":', _text, '}')), '$.v', 'variant') END"""
+
 
 def _json_type(variant: str, field: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get({variant}, '$.{field}'))")
@@ -51,15 +56,17 @@ def decode_messages(events: DataFrame, value_col: str = "value") -> DataFrame:
     The message is parsed once per row; its reason and its body, read through
     the declared message schema, are produced together by one generator, so
     the optimizer cannot copy the parse and the type checks into every column
-    or filter that uses them.
+    or filter that uses them. An extra field may be repeated, which the session's
+    setting for VARIANT has to allow.
     """
+    events.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(value_col).cast("string")
     parsed = events.withColumns(
         {
             "_text": text,
             "_utf8": F.expr("is_valid_utf8(_text)"),
         }
-    ).withColumn("_v", F.expr("CASE WHEN _utf8 THEN try_parse_json(_text) END"))
+    ).withColumn("_v", F.expr(ONE_VALUE))
     # A text that parses as JSON and starts with '{' is an object.
     typed = parsed.withColumns(
         {

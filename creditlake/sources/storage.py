@@ -51,6 +51,15 @@ def apply_settings(builder: SparkSession.Builder, settings: Mapping[str, str]) -
     return builder
 
 
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``file`` or ``folder`` for what lies at ``path`` on any store that Spark reads; else None."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(at):
+        return None
+    return "file" if store.getFileStatus(at).isFile() else "folder"
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> None:
     """Write Parquet, replacing an earlier copy; one file per task, no single-file funnel."""
     writer = df.write.mode("overwrite")

@@ -19,7 +19,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from creditlake.functions.messages import decode_messages
 from creditlake.functions.scoring import (
@@ -29,6 +28,7 @@ from creditlake.functions.scoring import (
     score_columns,
 )
 from creditlake.schema import APPLICATION_EVENT_SCHEMA, APPLICATION_TOPIC
+from creditlake.sources.storage import path_status
 from creditlake.sources.tables import spread
 
 PREDICTION_SCHEMA = (
@@ -37,6 +37,9 @@ PREDICTION_SCHEMA = (
 )
 REJECT_SCHEMA = "partition int, offset bigint, reason string"
 
+#: Rows of one output file, so that a micro-batch's files follow its size and not the cores.
+ROWS_PER_FILE = 1_000_000
+
 
 def kafka_application_stream(
     spark: SparkSession,
@@ -72,7 +75,7 @@ def file_application_stream(
     reader = spark.readStream.schema(APPLICATION_EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path.replace("file:", "", 1)):
+    if path_status(spark, path) == "file":
         folder, name = os.path.split(path)
         # a one-file glob keeps the folder as the stream's base path
         return reader.option("basePath", folder).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
@@ -110,12 +113,13 @@ def start_scoring(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(spread(batch)).persist()
         try:
-            scored_messages(decoded, model).write.mode("overwrite").parquet(
-                f"{predictions_path}/batch={batch_id}"
-            )
-            rejected_messages(decoded).write.mode("overwrite").parquet(
-                f"{rejects_path}/batch={batch_id}"
-            )
+            valid = {r["valid"]: r["count"] for r in decoded.groupBy("valid").count().collect()}
+            for rows, output, path in (
+                (valid.get(True, 0), scored_messages(decoded, model), predictions_path),
+                (valid.get(False, 0), rejected_messages(decoded), rejects_path),
+            ):
+                files = max(1, -(-rows // ROWS_PER_FILE))
+                output.coalesce(files).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
         finally:
             decoded.unpersist()
 
@@ -133,7 +137,6 @@ def start_scoring(
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All batches written so far, without the batch column."""
-    try:
-        return spark.read.parquet(path).drop("batch")
-    except AnalysisException:
+    if path_status(spark, path) is None:
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch")

@@ -1,11 +1,8 @@
-"""Hourly message volume on the application topic, as a watermarked streaming aggregation.
-
-Producer times on the topic arrive up to a few hours late, so counts are kept
-per one-hour event-time window with a watermark: a window's state is updated
-while late rows can still arrive and dropped once the watermark passes it,
-which bounds the state however long the stream runs. Each micro-batch writes
-the windows it changed (update mode) under its batch id with overwrite; the
-current count of a window is its row from the latest batch.
+"""Hourly message volume on the application topic, counted by a stream.
+
+Every micro-batch writes its own counts per hour of producer time under its batch id,
+and reading adds them up. So a message counts however late it arrives, and the stream
+keeps no state.
 """
 
 from __future__ import annotations
@@ -13,27 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from creditlake.functions.messages import decode_messages
 from creditlake.plans.messages import DECODED_MESSAGES_CTE
+from creditlake.sources.storage import path_status
 from creditlake.sources.tables import new_output_path, table_path
 from creditlake.streaming.applications import file_application_stream
 
 VOLUME_SCHEMA = "window_start timestamp, messages bigint, valid_messages bigint"
 
 
-def hourly_volume(events: DataFrame, lateness: str = "4 hours") -> DataFrame:
+def hourly_volume(events: DataFrame) -> DataFrame:
     """Messages and valid messages per one-hour window of producer time."""
     decoded = decode_messages(events)
     return (
-        decoded.withWatermark("timestamp", lateness)
-        .groupBy(F.window("timestamp", "1 hour").alias("w"))
+        decoded.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if(F.col("valid")).alias("valid_messages"),
         )
-        .select(F.col("w.start").alias("window_start"), "messages", "valid_messages")
     )
 
 
@@ -45,16 +40,10 @@ def start_volume(
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{output_path}/batch={batch_id}"
-        )
+        counts = hourly_volume(batch).coalesce(1)  # one row per hour
+        counts.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
 
-    writer = (
-        hourly_volume(events)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_path)
-    )
+    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
     writer = (
         writer.trigger(availableNow=True)
         if available_now
@@ -64,15 +53,14 @@ def start_volume(
 
 
 def current_volume(spark: SparkSession, output_path: str) -> DataFrame:
-    """Each window's latest count among all batches written so far."""
-    try:
-        updates = spark.read.parquet(output_path)
-    except AnalysisException:
+    """Each hour's counts over all batches written so far."""
+    if path_status(spark, output_path) is None:
         return spark.createDataFrame([], VOLUME_SCHEMA)
-    latest = updates.groupBy("window_start").agg(
-        F.max_by(F.struct("messages", "valid_messages"), F.col("batch")).alias("v")
+    return (
+        spark.read.parquet(output_path)
+        .groupBy("window_start")
+        .agg(F.sum("messages").alias("messages"), F.sum("valid_messages").alias("valid_messages"))
     )
-    return latest.select("window_start", "v.messages", "v.valid_messages")
 
 
 def application_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,44 +182,29 @@ def test_stream_uses_serving_scores(spark, sf0001):
     assert bad.count() == 0
 
 
-def test_volume_stream_drops_only_rows_behind_the_watermark(spark, sf0001):
-    import datetime as dt
-
+def test_volume_counts_every_message_however_late(spark, sf0001, tmp_path):
     from creditlake.streaming.volume import current_volume, start_volume
 
-    scratch = tempfile.mkdtemp(prefix="volume-test-")
-    source = os.path.join(scratch, "source")
-    os.makedirs(source)
-    shutil.copy(table_path(sf0001, "application_events"), os.path.join(source, "part-0.parquet"))
-
-    def run():
-        q = start_volume(
-            file_application_stream(spark, source),
-            os.path.join(scratch, "windows"),
-            os.path.join(scratch, "checkpoint"),
-            available_now=True,
-        )
-        q.awaitTermination()
-        return {r["window_start"]: r["messages"] for r in current_volume(spark, os.path.join(scratch, "windows")).collect()}
-
-    first = run()
     events = read_table(spark, sf0001, "application_events")
-    batch_counts = {
-        r["h"]: r["n"]
-        for r in events.groupBy(F.date_trunc("hour", "timestamp").alias("h")).count().withColumnRenamed("count", "n").collect()
-    }
-    assert first == batch_counts
-
-    # a second delivery of the same records: only rows whose window still ends after the
-    # watermark count again; older windows keep their counts
-    watermark = events.agg(F.max("timestamp")).first()[0] - dt.timedelta(hours=4)
-    events.withColumn("offset", F.col("offset") + F.lit(10_000_000)).write.parquet(
-        os.path.join(scratch, "again")
-    )
-    for name in os.listdir(os.path.join(scratch, "again")):
-        if name.endswith(".parquet"):
-            shutil.copy(os.path.join(scratch, "again", name), os.path.join(source, f"again-{name}"))
-    second = run()
-    open_windows = {h for h in first if h + dt.timedelta(hours=1) > watermark}
-    assert open_windows and len(open_windows) < len(first)
-    assert second == {h: 2 * n if h in open_windows else n for h, n in first.items()}
+    # newest first, so that most rows of the later deliveries are far behind
+    days = F.dayofmonth("timestamp")
+    for part in (days > 20, (days > 10) & (days <= 20), days <= 10):
+        events.where(part).write.mode("append").parquet(str(tmp_path / "source"))
+        start_volume(
+            file_application_stream(spark, str(tmp_path / "source")), str(tmp_path / "windows"), str(tmp_path / "checkpoint"), available_now=True
+        ).awaitTermination()
+    got = {r["window_start"]: r["messages"] for r in current_volume(spark, str(tmp_path / "windows")).collect()}
+    want = {r["h"]: r["count"] for r in events.groupBy(F.date_trunc("hour", "timestamp").alias("h")).count().collect()}
+    assert got == want
+
+
+def test_output_files_follow_the_data_and_not_the_cores(spark, sf0001, tmp_path):
+    from creditlake.functions.scoring import load_logistic_weights
+    from creditlake.streaming.applications import start_scoring
+
+    paths = [str(tmp_path / name) for name in ("predictions", "rejects", "checkpoint")]
+    source = table_path(sf0001, "application_events")
+    start_scoring(file_application_stream(spark, source), load_logistic_weights(read_table(spark, sf0001, "model_weights"), "serving_lr"), *paths, available_now=True).awaitTermination()
+    for path in paths[:2]:
+        (batch,) = [d for d in os.listdir(path) if d.startswith("batch=")]
+        assert len([f for f in os.listdir(os.path.join(path, batch)) if f.endswith(".parquet")]) == 1
