@@ -13,6 +13,10 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+#: The character that stands for each byte in a byte-level vocabulary: itself if it can be
+#: seen, else the next one from 256 on.
+SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTES = {b: b for b in SEEN} | {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in SEEN)}
 #: Pieces whose ids a process remembers; it starts anew beyond.
 REMEMBERED = 1_000_000
 
@@ -27,13 +31,14 @@ class Encoder(dict):
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True  # names of control tokens in a text are text
+        # the model alone: texts are split here, and names of control tokens in a text are text
+        self.model = Tokenizer.from_str(tokenizer_json).model
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        characters = piece.encode("utf-8", "replace").decode("latin-1").translate(BYTES)
+        ids = np.array([token.id for token in self.model.tokenize(characters)], "<u4").tobytes()
         self[piece] = ids
         return ids
 
