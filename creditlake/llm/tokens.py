@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+import struct
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -38,7 +38,8 @@ class Encoder(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         characters = piece.encode("utf-8", "replace").decode("latin-1").translate(BYTES)
-        ids = np.array([token.id for token in self.model.tokenize(characters)], "<u4").tobytes()
+        tokens = self.model.tokenize(characters)
+        ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         self[piece] = ids
         return ids
 
