@@ -36,7 +36,7 @@ JOB_MODULES = [
 
 
 # Readers shared by the jobs rather than jobs of their own.
-HELPERS = {"loans", "decoded_events", "scored_labelled"}
+HELPERS = {"loans", "decoded_events", "scored_labelled", "saved_serving_model"}
 
 
 def available_jobs() -> dict[str, Callable]:
@@ -61,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding <table>.parquet inputs")
     run.add_argument("--out", required=True, help="output path; must not exist yet")
+    run.add_argument("--model", help="path of the saved model that the job saves or applies")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -71,11 +72,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
+    settings = {"model_path": args.model} if args.model else {}
+    if not settings.keys() <= inspect.signature(jobs[args.job]).parameters.keys():
+        parser.error(f"{args.job} neither saves nor applies a model")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"creditlake-{args.job}").getOrCreate()
-    jobs[args.job](spark, args.data).write.parquet(args.out)
+    jobs[args.job](spark, args.data, **settings).write.parquet(args.out)
     return 0
 
 

@@ -147,7 +147,7 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     score_stream_once(
         spark,
         table_path(data_dir, "application_events"),
-        read_table(spark, data_dir, "model_weights"),
+        load_logistic_weights(read_table(spark, data_dir, "model_weights"), "serving_lr"),
         out,
     )
     return read_output(spark, f"{out}/rejects", REJECT_SCHEMA)

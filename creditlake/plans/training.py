@@ -71,12 +71,13 @@ def train_and_score(
     df: DataFrame,
     classifier_factory: Callable[[], object],
     balance: bool = False,
+    persist: bool = True,
 ) -> DataFrame:
     """Fit a pipeline on the 80% training side and score the untouched 20% test side."""
     train, test = split(df)
     if balance:
         train = samp.oversample_minority(train, KEY, LABEL, OVERSAMPLE_SALT).drop("copy")
-    model = fit_on(train, mdl.classifier_pipeline(SERVING_NUMBERS, classifier_factory()))
+    model = fit_on(train, mdl.classifier_pipeline(SERVING_NUMBERS, classifier_factory()), persist)
     return mdl.score(model, test, [KEY, LABEL])
 
 
@@ -122,11 +123,11 @@ def _parallel(tasks: list[Callable[[], object]], parallelism: int) -> list:
 
 def compare_models(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
     """Four default classifiers on the same split with five held-out metrics each, ranked by AUC."""
-    df = loans(spark, data_dir)
+    df = _inputs(loans(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     names = ["logistic", "decision_tree", "random_forest", "gbt"]
 
     def run(name: str) -> tuple:
-        scored = train_and_score(df, mdl.MODEL_KINDS[name])
+        scored = train_and_score(df, mdl.MODEL_KINDS[name], persist=False)
         m = ev.evaluate_predictions(scored, LABEL, "prediction", "p_default")
         return (
             name,
@@ -137,7 +138,10 @@ def compare_models(spark: SparkSession, data_dir: str, parallelism: int = 4) ->
             m["weighted_f1"],
         )
 
-    rows = _parallel([lambda n=n: run(n) for n in names], parallelism)
+    try:
+        rows = _parallel([lambda n=n: run(n) for n in names], parallelism)
+    finally:
+        df.unpersist()
     order = sorted(rows, key=lambda r: (-(r[1] if r[1] is not None else -1.0), r[0]))
     ranks = {r[0]: i + 1 for i, r in enumerate(order)}
     return spark.createDataFrame(
@@ -259,17 +263,18 @@ def metrics_rows(train: DataFrame, test: DataFrame, scored: DataFrame) -> list[t
 
 def train_and_save_at(df: DataFrame, model_path: str) -> list[tuple[str, float]]:
     """Fit the serving pipeline (fill, scale, logistic with 10 iterations) on the 80% side,
-    save it as one model from raw columns (overwriting) and return held-out metrics."""
+    save it as one model from raw columns at a new path and return held-out metrics."""
     train, test = split(df)
     model = fit_on(train, mdl.classifier_pipeline(SERVING_NUMBERS, mdl.logistic_regression(10)))
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     scored = mdl.score(model, test, [KEY, LABEL])
     return metrics_rows(train, test, scored)
 
 
-def train_and_save(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the serving model, and report its held-out metrics."""
-    rows = train_and_save_at(loans(spark, data_dir), new_output_path(spark, "serving_model"))
+def train_and_save(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the serving model, save it at ``model_path`` and report its held-out metrics."""
+    path = model_path or new_output_path(spark, "serving_model")
+    rows = train_and_save_at(loans(spark, data_dir), path)
     return spark.createDataFrame(rows, "metric string, value double")
 
 
@@ -279,7 +284,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = split(df)
     fitted = fit_on(train, mdl.classifier_pipeline(SERVING_NUMBERS, mdl.logistic_regression(10)))
     path = new_output_path(spark, "roundtrip_model")
-    fitted.write().overwrite().save(path)
+    fitted.save(path)
     loaded = PipelineModel.load(path)
     raw = _inputs(test)
     before = mdl.score(fitted, raw, [KEY, *SERVING_NUMBERS]).withColumnRenamed(
@@ -291,11 +296,23 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return after
 
 
-def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score newly landed CSV loan rows with the saved serving model, without refitting."""
-    path = new_output_path(spark, "serving_model")
-    train_and_save_at(loans(spark, data_dir), path)
-    model = PipelineModel.load(path)
+def saved_serving_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> PipelineModel:
+    """The serving model saved at ``model_path``; without a path, one is trained and saved first."""
+    if model_path is None:
+        model_path = new_output_path(spark, "serving_model")
+        train, _ = split(loans(spark, data_dir))
+        pipeline = mdl.classifier_pipeline(SERVING_NUMBERS, mdl.logistic_regression(10))
+        fit_on(train, pipeline).save(model_path)
+    return PipelineModel.load(model_path)
+
+
+def score_new_loans(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Score newly landed CSV loan rows with the model saved at ``model_path``, without refitting."""
+    model = saved_serving_model(spark, data_dir, model_path)
     landed = scan_typed(read_table(spark, data_dir, "loan_csv_lines"))
     return mdl.score(model, landed, ["file_name", "line_no", KEY])
 

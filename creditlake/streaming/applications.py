@@ -1,11 +1,11 @@
 """Structured Streaming scorer for application messages.
 
 One streaming query reads the application topic from the earliest offset,
-decodes every message with the strict JSON rules, scores valid ones with a
-fixed logistic model and writes two outputs per micro-batch: predictions and
-rejects (partition, offset, reason). Each batch is written under its own batch
-id with overwrite, so a batch replayed after a failure replaces its earlier
-attempt; with the checkpoint this gives every offset exactly one output row.
+decodes every message with the strict JSON rules, scores valid ones with fixed
+logistic weights or a saved pipeline and writes two outputs per micro-batch:
+predictions and rejects (partition, offset, reason). Only complete batches are
+read and none is written twice, so with the checkpoint every offset has exactly
+one output row, also after a failure.
 Decoding never raises, so one bad message cannot stop the query.
 
 Kafka is the production source. Any directory of Parquet files with the
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,8 +28,9 @@ from creditlake.functions.scoring import (
     percent_inputs,
     score_columns,
 )
+from creditlake.operators.models import score
 from creditlake.schema import APPLICATION_EVENT_SCHEMA, APPLICATION_TOPIC
-from creditlake.sources.storage import path_status
+from creditlake.sources.storage import path_status, read_batches, write_batch
 from creditlake.sources.tables import spread
 
 PREDICTION_SCHEMA = (
@@ -82,16 +84,17 @@ def file_application_stream(
     return reader.parquet(path)
 
 
-def scored_messages(decoded: DataFrame, model: LogisticWeights) -> DataFrame:
+def scored_messages(decoded: DataFrame, model: LogisticWeights | PipelineModel) -> DataFrame:
     """Valid messages with p_default, prediction and outcome; DTIRatio arrives in percent."""
-    scores = score_columns(model, percent_inputs(["dti_ratio"]))
-    return decoded.where(F.col("valid")).select(
-        "partition",
-        "offset",
-        "loan_id",
-        scores["p_default"].alias("p_default"),
-        scores["prediction"].alias("prediction"),
-    ).withColumn("outcome", outcome_label(F.col("prediction")))
+    valid = decoded.where(F.col("valid"))
+    keep = ["partition", "offset", "loan_id"]
+    percent = percent_inputs(["dti_ratio"])
+    if isinstance(model, PipelineModel):
+        scored = score(model, valid.withColumns(percent), keep)
+    else:
+        scores = score_columns(model, percent)
+        scored = valid.select(*keep, *[scores[c].alias(c) for c in ("p_default", "prediction")])
+    return scored.withColumn("outcome", outcome_label(F.col("prediction")))
 
 
 def rejected_messages(decoded: DataFrame) -> DataFrame:
@@ -100,7 +103,7 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 
 def start_scoring(
     events: DataFrame,
-    model: LogisticWeights,
+    model: LogisticWeights | PipelineModel,
     predictions_path: str,
     rejects_path: str,
     checkpoint_path: str,
@@ -110,7 +113,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Start the scoring query; ``available_now`` processes what is there and stops."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_outputs(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(spread(batch)).persist()
         try:
             valid = {r["valid"]: r["count"] for r in decoded.groupBy("valid").count().collect()}
@@ -119,11 +122,11 @@ def start_scoring(
                 (valid.get(False, 0), rejected_messages(decoded), rejects_path),
             ):
                 files = max(1, -(-rows // ROWS_PER_FILE))
-                output.coalesce(files).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+                write_batch(output.coalesce(files), path, batch_id)
         finally:
             decoded.unpersist()
 
-    writer = events.writeStream.foreachBatch(write_batch).option(
+    writer = events.writeStream.foreachBatch(write_outputs).option(
         "checkpointLocation", checkpoint_path
     )
     if query_name:
@@ -136,7 +139,5 @@ def start_scoring(
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches written so far, without the batch column."""
-    if path_status(spark, path) is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch")
+    """The rows of all batches written so far."""
+    return read_batches(spark, path, schema)

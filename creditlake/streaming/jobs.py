@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlake.functions.scoring import load_logistic_weights
+from creditlake.functions.scoring import LogisticWeights, load_logistic_weights
 from creditlake.plans.messages import DECODED_MESSAGES_CTE
 from creditlake.plans.scoring import fixed_model_margin_sql
+from creditlake.plans.training import saved_serving_model
 from creditlake.sources.tables import new_output_path, read_table, table_path
 from creditlake.streaming.applications import (
     PREDICTION_SCHEMA,
@@ -19,9 +21,8 @@ from creditlake.streaming.applications import (
 def score_stream_once(
     spark: SparkSession,
     events_path: str,
-    weights: DataFrame,
+    model: LogisticWeights | PipelineModel,
     output_path: str,
-    model_name: str = "serving_lr",
 ) -> DataFrame:
     """Process every message available at ``events_path`` and return all predictions so far.
 
@@ -29,7 +30,6 @@ def score_stream_once(
     again over the same output path resumes from the checkpoint, so only new
     messages are scored.
     """
-    model = load_logistic_weights(weights, model_name)
     query = start_scoring(
         file_application_stream(spark, events_path),
         model,
@@ -47,7 +47,23 @@ def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_stream_once(
         spark,
         table_path(data_dir, "application_events"),
-        read_table(spark, data_dir, "model_weights"),
+        load_logistic_weights(read_table(spark, data_dir, "model_weights"), "serving_lr"),
+        new_output_path(spark, "stream_scores"),
+    )
+
+
+def stream_score_saved_model(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Application messages scored by the stream with the model saved at ``model_path``.
+
+    The model is loaded and never refitted. Without a path, one is trained on the
+    loan records and saved first.
+    """
+    return score_stream_once(
+        spark,
+        table_path(data_dir, "application_events"),
+        saved_serving_model(spark, data_dir, model_path),
         new_output_path(spark, "stream_scores"),
     )
 

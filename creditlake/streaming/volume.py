@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlake.functions.messages import decode_messages
 from creditlake.plans.messages import DECODED_MESSAGES_CTE
-from creditlake.sources.storage import path_status
+from creditlake.sources.storage import read_batches, write_batch
 from creditlake.sources.tables import new_output_path, table_path
 from creditlake.streaming.applications import file_application_stream
 
@@ -39,11 +39,10 @@ def start_volume(
     available_now: bool = False,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = hourly_volume(batch).coalesce(1)  # one row per hour
-        counts.write.mode("overwrite").parquet(f"{output_path}/batch={batch_id}")
+    def write_counts(batch: DataFrame, batch_id: int) -> None:
+        write_batch(hourly_volume(batch).coalesce(1), output_path, batch_id)  # one row per hour
 
-    writer = events.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    writer = events.writeStream.foreachBatch(write_counts).option("checkpointLocation", checkpoint_path)
     writer = (
         writer.trigger(availableNow=True)
         if available_now
@@ -54,10 +53,8 @@ def start_volume(
 
 def current_volume(spark: SparkSession, output_path: str) -> DataFrame:
     """Each hour's counts over all batches written so far."""
-    if path_status(spark, output_path) is None:
-        return spark.createDataFrame([], VOLUME_SCHEMA)
     return (
-        spark.read.parquet(output_path)
+        read_batches(spark, output_path, VOLUME_SCHEMA)
         .groupBy("window_start")
         .agg(F.sum("messages").alias("messages"), F.sum("valid_messages").alias("valid_messages"))
     )

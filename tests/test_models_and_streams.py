@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creditlake.functions.scoring import load_logistic_weights
 from creditlake.operators import evaluation as ev
 from creditlake.plans import features, messages, sampling, training
+from creditlake.sources.storage import read_batches, write_batch
 from creditlake.sources.tables import read_table, table_path
 from creditlake.streaming import jobs as stream_jobs
 from creditlake.streaming.applications import (
@@ -137,7 +138,7 @@ def test_stream_equals_batch_and_restarts_cleanly(spark, sf0001):
     os.makedirs(source)
     shutil.copy(table_path(sf0001, "application_events"), os.path.join(source, "part-0.parquet"))
     out = os.path.join(scratch, "out")
-    weights = read_table(spark, sf0001, "model_weights")
+    weights = load_logistic_weights(read_table(spark, sf0001, "model_weights"), "serving_lr")
 
     first = stream_jobs.score_stream_once(spark, source, weights, out)
     valid = messages.json_decode(spark, sf0001).where(F.col("valid"))
@@ -208,3 +209,36 @@ def test_output_files_follow_the_data_and_not_the_cores(spark, sf0001, tmp_path)
     for path in paths[:2]:
         (batch,) = [d for d in os.listdir(path) if d.startswith("batch=")]
         assert len([f for f in os.listdir(os.path.join(path, batch)) if f.endswith(".parquet")]) == 1
+
+
+def test_saved_model_scores_loans_and_stream_without_a_fit(spark, sf0001, tmp_path, monkeypatch):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from creditlake.operators import models
+
+    path = str(tmp_path / "model")
+    training.train_and_save(spark, sf0001, path)
+
+    def refuse(*args):
+        raise AssertionError("a saved model must not be fitted again")
+
+    monkeypatch.setattr(Pipeline, "fit", refuse)
+    assert training.score_new_loans(spark, sf0001, path).where("p_default IS NULL").count() == 0
+    streamed = stream_jobs.stream_score_saved_model(spark, sf0001, path)
+    valid = messages.json_decode(spark, sf0001).where("valid")
+    batch = models.score(
+        PipelineModel.load(path), valid.withColumn("dti_ratio", F.col("dti_ratio") / 100), ["partition", "offset"]
+    )
+    got = {(r["partition"], r["offset"]): (r["p_default"], r["prediction"]) for r in streamed.collect()}
+    want = {(r["partition"], r["offset"]): (r["p_default"], r["prediction"]) for r in batch.collect()}
+    assert got == want and len(got) == valid.count()
+
+
+def test_batches_are_written_once_and_broken_attempts_ignored(spark, tmp_path):
+    path = str(tmp_path / "out")
+    assert read_batches(spark, path, "id long").count() == 0
+    spark.range(5).write.parquet(f"{path}/batch=0-broken")
+    os.remove(f"{path}/batch=0-broken/_SUCCESS")
+    for batch, rows in ((0, 7), (0, 7), (1, 2), (10, 3)):
+        write_batch(spark.range(rows), path, batch)
+    assert read_batches(spark, path, "id long").count() == 12

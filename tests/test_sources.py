@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from creditlake.functions.messages import REASONS
 from creditlake.plans import messages
@@ -33,8 +34,10 @@ def test_raw_files_become_numbered_lines(spark):
     typed = {r["loan_id"]: r for r in scan_typed(lines).collect()}
     assert set(typed) == {"K1", "K2"} and typed["K2"]["interest_rate"] == 7.25
     first = sorted(map(repr, land_bronze_loans_to(lines, os.path.join(folder, "bronze")).collect()))
-    again = sorted(map(repr, land_bronze_loans_to(lines, os.path.join(folder, "bronze")).collect()))
+    again = sorted(map(repr, land_bronze_loans_to(lines, os.path.join(folder, "next")).collect()))
     assert len(first) == 2 and first == again
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        land_bronze_loans_to(lines, os.path.join(folder, "bronze"))
 
 
 def test_records_source_keeps_declared_types(spark):
@@ -85,15 +88,13 @@ def test_quality_reasons_cover_every_message(spark, sf001):
 
 
 def test_landing_fails_on_unreadable_input(spark):
-    from pyspark.errors import AnalysisException
-
     from creditlake.plans.ingest import land_bronze_loans
 
     with pytest.raises(AnalysisException):
         land_bronze_loans(spark, tempfile.mkdtemp(prefix="empty-") + "/missing")
 
 
-def test_saved_model_is_overwritten_in_place(spark, sf0001):
+def test_a_saved_model_is_never_replaced(spark, sf0001):
     from pyspark.ml import PipelineModel
 
     from creditlake.plans.training import train_and_save_at
@@ -102,8 +103,9 @@ def test_saved_model_is_overwritten_in_place(spark, sf0001):
     path = tempfile.mkdtemp(prefix="model-") + "/serving"
     loans = read_table(spark, sf0001, "loan_records")
     first = dict(train_and_save_at(loans, path))
-    second = dict(train_and_save_at(loans, path))
-    assert first == second
+    with pytest.raises(Exception, match="already exists"):
+        train_and_save_at(loans, path)
+    assert first == dict(train_and_save_at(loans, path + "-next"))
     model = PipelineModel.load(path)
     assert model.transform(loans.limit(3)).count() == 3
 
