@@ -41,8 +41,31 @@ def test_values_keep_their_format(spark):
     assert us[2] == us[5] == "/" and dotted[2] == dotted[5] == "." and [len(x) for x in social.split("-")] == [3, 2, 4]
 
 
+def test_every_way_of_writing_is_found(spark):
+    # invented numbers and dates
+    phones = ["+14155550132", "(212) 555-0134", "212-555-0134", "2125550134", "+44 20 7946 0958", "+49 30 12345678", "030 12345678"]
+    phones += ["01 23 45 67 89", "0044 20 7946 0958", "1-212-555-0134"]
+    cards = ["3782 822463 10005", "4417-7442-8035-1547", "44 17 74 42 80 35 15 47", "4417744280351547"]
+    dates = ["3/14/2024", "14/03/2024", "14 March 2024", "March 14th, 2024", "Mar 5, 2024", "1.2.2003", "2024-3-4", "14-Mar-2024"]
+    for value, out in zip(phones + cards + dates, texts(spark, *[f"see {x}, please" for x in phones + cards + dates])):
+        assert out.startswith("see ") and out.endswith(", please") and value not in out, value
+        if value in cards:
+            assert luhn(out) and [c.isdigit() for c in out[4:-8]] == [c.isdigit() for c in value]
+    whole, dashed, abroad = texts(spark, "+12125550134", "212-555-0134", "+1 (212) 555-0134")
+    assert whole[2:] == dashed.replace("-", "") == "".join(c for c in abroad if c.isdigit())[1:]
+
+
+def test_cards_among_other_numbers(spark):
+    # invented card number
+    card = "4417 7442 8035 1547"
+    docs = spark.createDataFrame([(f"12 {card}",), (f"{card} 123",), (f"{card} {card}",)], "text string")
+    rows = pseudonymise(docs, "k").collect()
+    assert [r.n_replaced for r in rows] == [1, 1, 2]
+    assert not any(card in r.text for r in rows) and rows[0].text[:3] == "12 " and rows[1].text[-4:] == " 123"
+
+
 def test_values_that_fail_their_check_stay(spark):
-    plain = ["4417744280351548", "999.1.1.1", "2023-02-30", "1.2.3.4.5", "12345", "version 3.0", "", "a@b", None, "x " * 90_000]
+    plain = ["4417744280351548", "999.1.1.1", "2023-02-30", "1.2.3.4.5", "12345", "version 3.0", "2147483647", "1700000000", "", "a@b", None, "x " * 90_000]
     assert texts(spark, *plain) == plain
 
 
