@@ -75,13 +75,18 @@ def _joined(texts: list[str | None]) -> list[bytes]:
 
 
 def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> QualityModel:
-    """Minibatch gradient descent with a step per bucket that shrinks with its past gradients."""
+    """Minibatch gradient descent with a step per bucket that shrinks with its past gradients.
+
+    Both labels weigh the same in all, however many texts have them, so that a score means
+    the same for every sample.
+    """
     if len(set(labels.tolist())) < 2:  # nothing to tell apart: the one label, or even odds
         return QualityModel(np.zeros(BUCKETS, np.float32), {0: -9.0, 1: 9.0}.get(int(labels[0]), 0.0) if len(labels) else 0.0)
     bags = []
     for joined in _joined(texts):
         bucket, times = np.unique(features([joined])[0], return_counts=True)
         bags.append((bucket.astype(np.int32), (times / max(1, times.sum())).astype(np.float32)))
+    weight = (len(labels) / 2 / np.bincount(labels, minlength=2)).astype(np.float32)[labels]
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     softmax, bias = np.zeros((DIMENSIONS, 2), np.float32), np.zeros(2, np.float32)
@@ -103,6 +108,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> QualityModel:
         odds = np.exp(logits - logits.max(1, keepdims=True))
         error = odds / odds.sum(1, keepdims=True)
         error[np.arange(len(batch)), labels[batch]] -= 1
+        error *= weight[batch, None]
         pushed = error @ softmax.T
         softmax -= rate * average.T @ error
         bias -= rate * error.mean(0)

@@ -7,7 +7,7 @@ import os
 import numpy as np
 from conftest import data_root
 
-from creditlake.llm.quality import document_quality, features, score_quality
+from creditlake.llm.quality import document_quality, features, score, score_quality, train
 from creditlake.sources.tables import read_table
 
 
@@ -32,7 +32,13 @@ def test_held_out_labels(spark):
     assert len({r.doc_id for r in rows}) == len(rows) == 10_000
     judged = [(labels[r.doc_id], r.predicted) for r in rows if r.held_out and labels.get(r.doc_id) is not None]
     assert np.mean([p for label, p in judged if label == 1]) > 0.99
-    assert np.mean([1 - p for label, p in judged if label == 0]) > 0.7
+    assert np.mean([1 - p for label, p in judged if label == 0]) > 0.9
+
+
+def test_scores_do_not_follow_the_share_of_a_label():
+    for bad in (50, 500, 950):
+        model = train(["the same words"] * 1000, (np.arange(1000) >= bad).astype(int))
+        assert 0.35 < score(["the same words"], model)[0] < 0.65
 
 
 def test_odd_rows_and_missing_labels(spark, documents):
