@@ -31,8 +31,9 @@ class Encoder(dict):
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
-        # the model alone: texts are split here, and names of control tokens in a text are text
-        self.model = Tokenizer.from_str(tokenizer_json).model
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -44,4 +45,7 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        if any(name in text for name in self.added):  # these have ids of their own, which the model doesn't know
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
         return b"".join(map(self.__getitem__, PIECES.findall(text)))
