@@ -110,14 +110,15 @@ def mix_sources(
         [(name, weights[name], passes[name] * sizes[name], math.ceil(passes[name] - 1e-9)) for name in sizes],
         "source string, weight double, budget double, passes int",
     )
-    # whole blocks, as long as most of a block's words are within the source's budget
+    # whole blocks, as long as most of a block's words are within the source's budget; without
+    # a given one the first pass is whole, whatever rounding does to the sum
     walked = Window.partitionBy("source").orderBy("pass", F.xxhash64("source", "pass", "block", F.lit(seed)), "block")
     taken = (
         blocks.join(F.broadcast(plan), "source")
         .where("passes > 0")
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)))
         .withColumn("read", F.sum("words").over(walked.rowsBetween(Window.unboundedPreceding, 0)))
-        .where(F.col("read") - F.col("words") / 2 <= F.col("budget"))
+        .where((F.lit(budget is None) & (F.col("pass") == 0)) | (F.col("read") - F.col("words") / 2 <= F.col("budget")))
         .select("source", "block", "pass", "weight")
     )
     place = F.xxhash64(F.col("source"), F.col("pass"), F.col("block"), F.col(f"doc.`{id_col}`"), F.lit(seed))

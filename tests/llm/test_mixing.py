@@ -42,6 +42,13 @@ def test_every_document_occurs_and_weights_are_met(spark):
         assert words[source] / sum(words.values()) == pytest.approx(share, abs=0.002)
 
 
+def test_documents_without_words_survive_rounding(documents):
+    size = 93  # passes times size is just below size
+    assert passes_at({"s": float(size)}, 0.0, None)["s"] * size < size
+    rows = mix_sources(documents([(i, "w" if i < size else "") for i in range(size + 500)])).collect()
+    assert {r["doc"]["doc_id"] for r in rows} == set(range(size + 500))
+
+
 def test_budget_below_the_corpus_and_empty_table(spark):
     docs = corpus(spark)
     rows = mix_sources(docs, budget=3000.0, max_repeats=1.0).collect()
