@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import struct
+import unicodedata
 
 import regex
 from tokenizers import Tokenizer
@@ -26,6 +27,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def word_tokenizer() -> str:
+    """Path of the lower-case word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 class Encoder(dict):
     """Little-endian 32-bit ids of texts. Most words repeat, so each piece is encoded once."""
 
@@ -49,3 +55,38 @@ class Encoder(dict):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
         return b"".join(map(self.__getitem__, PIECES.findall(text)))
+
+
+#: How the lower-case word tokenizer splits a text, whose white space separates and is dropped.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+#: Characters that str.split takes for white space and Unicode doesn't.
+SEPARATORS = regex.compile("[\x1c-\x1f]")
+
+
+class WordEncoder(Encoder):
+    """The same for a file that lower-cases texts and drops white space.
+
+    No token reaches over white space there, so whatever stands between two spaces is
+    encoded once and remembered; so are its words, which also stand beside other marks.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__(tokenizer_json)
+        self.words = Encoder(tokenizer_json)
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        # each letter by itself: a sigma at the end of a word isn't special
+        lower = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+        ids = self[chunk] = b"".join(map(self.words.__getitem__, WORDS.findall(lower)))
+        return ids
+
+    def ids(self, text: str) -> bytes:
+        if any(name in text for name in self.added):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+        chunks = text.split()
+        if SEPARATORS.search(text):
+            chunks = regex.split(r"\p{White_Space}+", text)
+        return b"".join(map(self.__getitem__, chunks))
