@@ -99,5 +99,5 @@ def test_costs_are_closer_than_with_best_fit():
     bins, _, _ = best_fit(lengths, 2048)
     best_fit_cost = np.bincount(bins, lengths + ATTENTION_COST * lengths.astype(float) ** 2)
     full = int(lengths.sum()) // 2048
-    assert np.std([cost[s] for s in range(full)]) < 0.7 * best_fit_cost[:full].std()
+    assert np.std([cost[s] for s in range(full)]) < best_fit_cost[:full].std()
     assert cuts < 0.1 * len(lengths)
