@@ -29,7 +29,8 @@ from creditlake.operators import sampling as samp
 from creditlake.plans.features import STUDY_SOURCES, forest_importances, study_frame
 from creditlake.plans.ingest import scan_typed
 from creditlake.schema import KEY, LABEL, SERVING_NUMBERS
-from creditlake.sources.tables import new_output_path, read_table
+from creditlake.sources.tables import own_path, read_table
+from creditlake.sources.versions import current_version, new_version, publish
 
 SPLIT_SALT = "42:"
 FOLD_SALT = "fold:"
@@ -261,31 +262,49 @@ def metrics_rows(train: DataFrame, test: DataFrame, scored: DataFrame) -> list[t
     ]
 
 
+def fit_serving_model(train: DataFrame) -> PipelineModel:
+    """The serving pipeline (fill, scale, logistic with 10 iterations) fitted on ``train``."""
+    return fit_on(train, mdl.classifier_pipeline(SERVING_NUMBERS, mdl.logistic_regression(10)))
+
+
+def save_model(model: PipelineModel, model_path: str, spark: SparkSession) -> None:
+    """Save ``model`` as the current one at ``model_path``, replacing an earlier one."""
+    version = new_version(model_path)
+    model.save(version)
+    publish(spark, model_path, version)
+
+
+def load_model(spark: SparkSession, model_path: str) -> PipelineModel:
+    """The current model at ``model_path``, or the model that lies there without versions."""
+    return PipelineModel.load(current_version(spark, model_path) or model_path)
+
+
 def train_and_save_at(df: DataFrame, model_path: str) -> list[tuple[str, float]]:
-    """Fit the serving pipeline (fill, scale, logistic with 10 iterations) on the 80% side,
-    save it as one model from raw columns at a new path and return held-out metrics."""
+    """Fit the serving model on the 80% side, save it as one model from raw columns at
+    ``model_path``, where it replaces an earlier one, and return held-out metrics."""
     train, test = split(df)
-    model = fit_on(train, mdl.classifier_pipeline(SERVING_NUMBERS, mdl.logistic_regression(10)))
-    model.save(model_path)
-    scored = mdl.score(model, test, [KEY, LABEL])
-    return metrics_rows(train, test, scored)
+    model = fit_serving_model(train)
+    save_model(model, model_path, df.sparkSession)
+    scored = mdl.score(model, test, [KEY, LABEL]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return metrics_rows(train, test, scored)
+    finally:
+        scored.unpersist()
 
 
 def train_and_save(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train the serving model, save it at ``model_path`` and report its held-out metrics."""
-    path = model_path or new_output_path(spark, "serving_model")
-    rows = train_and_save_at(loans(spark, data_dir), path)
+    rows = train_and_save_at(loans(spark, data_dir), model_path or own_path(spark, "serving_model"))
     return spark.createDataFrame(rows, "metric string, value double")
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_roundtrip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Save the held-out risk model, load it back and score the test rows with both."""
-    df = loans(spark, data_dir)
-    train, test = split(df)
-    fitted = fit_on(train, mdl.classifier_pipeline(SERVING_NUMBERS, mdl.logistic_regression(10)))
-    path = new_output_path(spark, "roundtrip_model")
-    fitted.save(path)
-    loaded = PipelineModel.load(path)
+    train, test = split(loans(spark, data_dir))
+    fitted = fit_serving_model(train)
+    path = model_path or own_path(spark, "roundtrip_model")
+    save_model(fitted, path, spark)
+    loaded = load_model(spark, path)
     raw = _inputs(test)
     before = mdl.score(fitted, raw, [KEY, *SERVING_NUMBERS]).withColumnRenamed(
         "p_default", "p_before"
@@ -301,11 +320,10 @@ def saved_serving_model(
 ) -> PipelineModel:
     """The serving model saved at ``model_path``; without a path, one is trained and saved first."""
     if model_path is None:
-        model_path = new_output_path(spark, "serving_model")
+        model_path = own_path(spark, "scoring_model")
         train, _ = split(loans(spark, data_dir))
-        pipeline = mdl.classifier_pipeline(SERVING_NUMBERS, mdl.logistic_regression(10))
-        fit_on(train, pipeline).save(model_path)
-    return PipelineModel.load(model_path)
+        save_model(fit_serving_model(train), model_path, spark)
+    return load_model(spark, model_path)
 
 
 def score_new_loans(

@@ -49,6 +49,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def own_path(spark: SparkSession, purpose: str) -> str:
+    """Where under the shared root a job keeps the table or model that its next run replaces."""
+    return f"{shared_root(spark)}/creditlake/{purpose}"
+
+
 def new_output_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused path under the shared root for one run's output."""
     return f"{shared_root(spark)}/creditlake/{purpose}/{uuid.uuid4().hex}"

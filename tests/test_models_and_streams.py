@@ -212,7 +212,7 @@ def test_output_files_follow_the_data_and_not_the_cores(spark, sf0001, tmp_path)
 
 
 def test_saved_model_scores_loans_and_stream_without_a_fit(spark, sf0001, tmp_path, monkeypatch):
-    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml import Pipeline
 
     from creditlake.operators import models
 
@@ -227,7 +227,7 @@ def test_saved_model_scores_loans_and_stream_without_a_fit(spark, sf0001, tmp_pa
     streamed = stream_jobs.stream_score_saved_model(spark, sf0001, path)
     valid = messages.json_decode(spark, sf0001).where("valid")
     batch = models.score(
-        PipelineModel.load(path), valid.withColumn("dti_ratio", F.col("dti_ratio") / 100), ["partition", "offset"]
+        training.load_model(spark, path), valid.withColumn("dti_ratio", F.col("dti_ratio") / 100), ["partition", "offset"]
     )
     got = {(r["partition"], r["offset"]): (r["p_default"], r["prediction"]) for r in streamed.collect()}
     want = {(r["partition"], r["offset"]): (r["p_default"], r["prediction"]) for r in batch.collect()}

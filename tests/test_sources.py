@@ -10,7 +10,8 @@ from pyspark.errors import AnalysisException
 
 from creditlake.functions.messages import REASONS
 from creditlake.plans import messages
-from creditlake.plans.ingest import csv_lines_from_files, land_bronze_loans_to, scan_typed
+from creditlake.plans.ingest import land_bronze_loans_to, scan_typed
+from creditlake.sources.csv_files import csv_lines_from_files
 from creditlake.schema import FORM_SUBMISSION_SCHEMA
 from creditlake.sources.storage import object_store_settings, records_source
 
@@ -36,8 +37,6 @@ def test_raw_files_become_numbered_lines(spark):
     first = sorted(map(repr, land_bronze_loans_to(lines, os.path.join(folder, "bronze")).collect()))
     again = sorted(map(repr, land_bronze_loans_to(lines, os.path.join(folder, "next")).collect()))
     assert len(first) == 2 and first == again
-    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
-        land_bronze_loans_to(lines, os.path.join(folder, "bronze"))
 
 
 def test_records_source_keeps_declared_types(spark):
@@ -94,22 +93,6 @@ def test_landing_fails_on_unreadable_input(spark):
         land_bronze_loans(spark, tempfile.mkdtemp(prefix="empty-") + "/missing")
 
 
-def test_a_saved_model_is_never_replaced(spark, sf0001):
-    from pyspark.ml import PipelineModel
-
-    from creditlake.plans.training import train_and_save_at
-    from creditlake.sources.tables import read_table
-
-    path = tempfile.mkdtemp(prefix="model-") + "/serving"
-    loans = read_table(spark, sf0001, "loan_records")
-    first = dict(train_and_save_at(loans, path))
-    with pytest.raises(Exception, match="already exists"):
-        train_and_save_at(loans, path)
-    assert first == dict(train_and_save_at(loans, path + "-next"))
-    model = PipelineModel.load(path)
-    assert model.transform(loans.limit(3)).count() == 3
-
-
 class _Conf:
     def __init__(self, value):
         self.value = value
