@@ -15,7 +15,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from creditlake.plans import cleaning, features, ingest, messages, profiling, reports, sampling
+from creditlake.plans import cleaning, features, ingest, messages, monitoring, profiling, reports, sampling
 from creditlake.plans import scoring, training
 from creditlake.streaming import jobs as stream_jobs
 from creditlake.streaming import volume
@@ -30,6 +30,7 @@ JOB_MODULES = [
     scoring,
     training,
     reports,
+    monitoring,
     stream_jobs,
     volume,
 ]

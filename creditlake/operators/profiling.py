@@ -7,7 +7,6 @@ long-form result has one row per column or per group.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlake.functions.ratios import credit_utilization, payment_to_income
+from creditlake.operators.selection import ACCURACY, values_at_shares
 
 FLOATING = (T.DoubleType, T.FloatType)
 
@@ -125,99 +125,12 @@ def approximate_medians(df: DataFrame, columns: Sequence[str], accuracy: int = 1
     return wide.select(_stack(pairs, ["column_name", "median"]))
 
 
-def exact_lower_medians(
-    df: DataFrame,
-    columns: Sequence[str],
-    accuracy: int = 100000,
-    max_window_values: int = 1_000_000,
-) -> dict[str, object]:
-    """Exact lower median (the ⌈n/2⌉-th smallest non-null value) of each column.
-
-    Two passes instead of a global sort: a quantile sketch brackets the median
-    between two observed values a few ranks apart, then one grouped count gives
-    the rows below the bracket and the distinct values inside it. Only those few
-    values reach the driver. A column whose bracket holds too many distinct
-    values (or a sketch that missed) falls back to Spark's exact
-    ``percentile_disc``. Columns with no values map to None.
-    """
+def exact_lower_medians(df: DataFrame, columns: Sequence[str], accuracy: int = ACCURACY) -> dict[str, object]:
+    """Exact lower median (the ⌈n/2⌉-th smallest non-null value) of each column; None without values."""
     if not columns:
         return {}
-    delta = 3.0 / accuracy
-    probs = [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)]
-    first = df.agg(
-        *[F.count(F.col(c)).alias(f"{c}__n") for c in columns],
-        *[F.percentile_approx(F.col(c), probs, accuracy).alias(f"{c}__q") for c in columns],
-    ).collect()[0]
-
-    result: dict[str, object] = {}
-    brackets = {}
-    for c in columns:
-        n = first[f"{c}__n"]
-        if not n:
-            result[c] = None
-            continue
-        lo, hi = first[f"{c}__q"]
-        brackets[c] = (n, lo, hi)
-    if not brackets:
-        return result
-
-    pairs = []
-    for c, (_, lo, hi) in brackets.items():
-        x = F.col(c)
-        side = F.when(x < F.lit(lo), -1).when(x <= F.lit(hi), 0)
-        pairs.append((c, [side, F.when(side == 0, x.cast("double"))]))
-    stacked = df.select(_stack(pairs, ["column_name", "side", "value"])).where(
-        F.col("side").isNotNull()
-    )
-    histogram = stacked.groupBy("column_name", "side", "value").agg(F.count(F.lit(1)).alias("n"))
-    # A guard on what reaches the driver, not a cap on the result: past it,
-    # every column falls back to the exact aggregate below.
-    limit = max_window_values * len(brackets)
-    rows = histogram.limit(limit + 1).collect()
-    small = list(brackets) if len(rows) <= limit else []
-    if not small:
-        rows = []
-
-    per_column: dict[str, dict] = {c: {"below": 0, "values": []} for c in small}
-    for r in rows:
-        entry = per_column[r["column_name"]]
-        if r["side"] == -1:
-            entry["below"] += r["n"]
-        elif r["side"] == 0:
-            entry["values"].append((r["value"], r["n"]))
-
-    fallback = [c for c in brackets if c not in small]
-    for c in small:
-        n, _, _ = brackets[c]
-        k = math.ceil(n / 2)
-        seen = per_column[c]["below"]
-        found = None
-        if seen < k:
-            for value, count in sorted(per_column[c]["values"]):
-                seen += count
-                if seen >= k:
-                    found = value
-                    break
-        if found is None:
-            fallback.append(c)
-        else:
-            result[c] = found
-
-    if fallback:
-        exact = df.agg(
-            *[
-                F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}`)").alias(c)
-                for c in fallback
-            ]
-        ).collect()[0]
-        for c in fallback:
-            result[c] = exact[c]
-
-    for c in columns:
-        v = result.get(c)
-        if v is not None and not _is_floating(df, c):
-            result[c] = int(v)
-    return result
+    medians = {c: value for c, (value,) in values_at_shares(df, columns, [(1, 2)], accuracy).items()}
+    return {c: v if v is None or _is_floating(df, c) else int(v) for c, v in medians.items()}
 
 
 def pearson_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.operators import cleaning as clean
+from creditlake.operators.spelling import conform_spellings
 from creditlake.schema import (
     CATEGORY_COLUMNS,
     DOUBLE_NUMBERS,
@@ -154,3 +155,29 @@ SELECT {", ".join(LOAN_COLUMNS)} FROM (
 
 
 CLEAN_LOANS_SQL = _clean_sql()
+
+
+def conform_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan rows with one spelling for each category, free of case and space variants."""
+    return conform_spellings(loans(spark, data_dir), CATEGORY_COLUMNS)
+
+
+# Unicode's white space, which DuckDB's patterns can't name.
+_WHITE_SPACE = (
+    "[\\x09-\\x0D\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
+)
+
+
+def _conformed_sql() -> str:
+    trimmed = lambda c: f"nullif(regexp_replace({c}, '^{_WHITE_SPACE}|{_WHITE_SPACE}$', '', 'g'), '')"
+    fields = " UNION ALL ".join(f"SELECT '{c}' AS c, {trimmed(c)} AS v FROM loan_records" for c in CATEGORY_COLUMNS)
+    standard = lambda c: f"(SELECT v FROM s WHERE c = '{c}' AND k = lower({trimmed('l.' + c)})) AS {c}"
+    columns = [standard(c) if c in CATEGORY_COLUMNS else f"l.{c}" for c in LOAN_COLUMNS]
+    return f"""
+WITH f AS ({fields}), n AS (SELECT c, v, lower(v) AS k, count(*) AS n FROM f WHERE v IS NOT NULL GROUP BY ALL),
+s AS (SELECT DISTINCT ON (c, k) c, k, v FROM n ORDER BY c, k, n DESC, v)
+SELECT {", ".join(columns)} FROM loan_records l
+"""
+
+
+CONFORM_CATEGORIES_SQL = _conformed_sql()

@@ -91,6 +91,8 @@ def scored_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LABELLED = "SELECT * FROM s WHERE default_flag IN (0, 1) AND p_default IS NOT NULL"
+# Scored rows with a 0/1 label as a WITH clause ending in table l.
+SCORED_LABELLED_CTE = _SCORED_CTE + f", l AS ({_LABELLED})"
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from creditlake.operators import features, profiling
-from creditlake.schema import CATEGORY_COLUMNS, STUDY_NUMBERS
+from creditlake.operators import features, spelling
+from creditlake.schema import CATEGORY_COLUMNS
 from creditlake.sources import csv_lines
 from creditlake.sources.tables import read_table
 
@@ -28,16 +28,16 @@ def test_large_dictionaries_join_like_inlined_ones(spark, odd, monkeypatch):
     assert shuffled == inlined
 
 
-def test_median_fallback_matches_bracket(spark, sf001):
-    df = read_table(spark, sf001, "loan_records")
-    bracketed = profiling.exact_lower_medians(df, STUDY_NUMBERS)
-    exact = profiling.exact_lower_medians(df, STUDY_NUMBERS, max_window_values=0)
-    assert bracketed == exact
-
-
 def test_shuffled_headers_parse_like_broadcast_ones(spark, odd, monkeypatch):
     lines = read_table(spark, odd, "loan_csv_lines")
     broadcast = sorted(map(repr, csv_lines.parse_typed(lines)[0].collect()))
     monkeypatch.setattr(csv_lines, "BROADCAST_HEADER_FILES", 0)
     shuffled = sorted(map(repr, csv_lines.parse_typed(lines)[0].collect()))
     assert shuffled == broadcast
+
+
+def test_joined_spellings_conform_like_inlined_ones(spark, odd, monkeypatch):
+    df = read_table(spark, odd, "loan_records")
+    inlined = sorted(map(repr, spelling.conform_spellings(df, CATEGORY_COLUMNS).collect()))
+    monkeypatch.setattr(spelling, "INLINE_VARIANTS", 0)
+    assert sorted(map(repr, spelling.conform_spellings(df, CATEGORY_COLUMNS).collect())) == inlined
