@@ -16,7 +16,7 @@ import sys
 from collections.abc import Callable
 
 from creditlake.plans import cleaning, features, ingest, messages, monitoring, profiling, reports, sampling
-from creditlake.plans import scoring, training
+from creditlake.plans import scoring, study, training
 from creditlake.streaming import jobs as stream_jobs
 from creditlake.streaming import volume
 
@@ -29,6 +29,7 @@ JOB_MODULES = [
     messages,
     scoring,
     training,
+    study,
     reports,
     monitoring,
     stream_jobs,

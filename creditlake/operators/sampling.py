@@ -93,6 +93,20 @@ def oversample_minority(
     return out
 
 
+# Rows of one partition in a fixed layout, and the fewest partitions.
+FIXED_PARTITION_ROWS, FEWEST_PARTITIONS = 100_000, 8
+
+
+def in_fixed_partitions(df: DataFrame, key: str) -> DataFrame:
+    """The same rows in the same partitions and order on any number of cores.
+
+    MLlib draws each tree's rows by partition, so a forest only gives the same result
+    everywhere if the partitions depend on nothing but the rows. ``key`` is unique.
+    """
+    partitions = max(FEWEST_PARTITIONS, df.count() // FIXED_PARTITION_ROWS)
+    return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def seeded_shuffle(df: DataFrame, seed: int) -> DataFrame:
     """Rows in a random order drawn from ``seed``; the rows themselves do not change.
 

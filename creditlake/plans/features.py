@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions import vectors as vec
@@ -17,6 +17,7 @@ from creditlake.functions.ratios import log_scale, payment_to_income as pti_col
 from creditlake.operators import cleaning as clean
 from creditlake.operators import features as feat
 from creditlake.operators import profiling as prof
+from creditlake.operators.sampling import in_fixed_partitions
 from creditlake.schema import (
     CATEGORY_COLUMNS,
     DOUBLE_NUMBERS,
@@ -26,7 +27,7 @@ from creditlake.schema import (
     SERVING_NUMBERS,
     STUDY_NUMBERS,
 )
-from creditlake.sources.tables import read_table, shared_root, spread
+from creditlake.sources.tables import read_table, shared_root
 
 RATIO_FEATURES = ["dti", "pti", "credit_utilization", "loan_term"]
 STUDY_SOURCES = RATIO_FEATURES + CATEGORY_COLUMNS
@@ -371,30 +372,39 @@ def study_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_frame(loans(spark, data_dir))[0]
 
 
-def forest_importances(frame: DataFrame, layout: StudyLayout, salt: str = IMPORTANCE_SALT) -> dict:
-    """Random-forest importances summed per source feature, on a 20% per-class sample.
+def source_importances(rows: DataFrame, layout: StudyLayout) -> dict[str, float]:
+    """Importances of a random forest fitted on ``rows``, summed per source feature.
 
     Slots are attributed by the array's layout, never by position in a name list.
     """
-    sample = frame.where(
-        F.col(LABEL).isin(0, 1)
-        & F.col("raw_features").isNotNull()
-        & (unit_hash(salt, KEY) < F.lit(0.2))
-    ).select(
-        array_to_vector(F.col("raw_features")).alias("_features"),
-        F.col(LABEL).cast("double").alias("_label"),
-    )
-    forest = RandomForestClassifier(
-        featuresCol="_features", labelCol="_label", numTrees=50, maxDepth=5, seed=42
-    ).fit(spread(sample))
-    importances = forest.featureImportances.toArray()
-    owners = layout.slot_owners()
+    forest = RandomForestClassifier(featuresCol="_features", labelCol="_label", numTrees=50, maxDepth=5, seed=42)
+    fitted = forest.fit(rows.select(array_to_vector("raw_features").alias("_features"), F.col(LABEL).cast("double").alias("_label")))
     totals = {name: 0.0 for name, _ in layout.widths}
-    for owner, value in zip(owners, importances):
+    for owner, value in zip(layout.slot_owners(), fitted.featureImportances.toArray()):
         totals[owner] += float(value)
     return totals
 
 
+def forest_importances(frame: DataFrame, layout: StudyLayout, salt: str = IMPORTANCE_SALT) -> dict[str, float]:
+    """``source_importances`` on a 20% per-class sample, the same on any number of cores."""
+    sample = frame.where(
+        F.col(LABEL).isin(0, 1) & F.col("raw_features").isNotNull() & (unit_hash(salt, KEY) < F.lit(0.2))
+    )
+    return source_importances(in_fixed_partitions(sample.select(KEY, LABEL, "raw_features"), KEY), layout)
+
+
+def important_sources(importances: dict[str, float]) -> list[str]:
+    """The source features above the least importance, in study order."""
+    return [name for name in STUDY_SOURCES if importances[name] > MIN_IMPORTANCE]
+
+
+def slots_of(layout: StudyLayout, names: list[str]) -> Column:
+    """The values and one-hot slots of the source features ``names`` from ``raw_features``."""
+    offsets = layout.offsets()
+    parts = [F.slice("raw_features", offsets[n][0] + 1, offsets[n][1]) for n in names if offsets[n][1] > 0]
+    return F.concat(*parts) if parts else F.array().cast("array<double>")
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest importance per study source feature (11 rows, summing to 1)."""
     frame, layout = study_frame(loans(spark, data_dir))
@@ -407,15 +417,8 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the study features whose importance exceeds 0.001 and reassemble their slots."""
     frame, layout = study_frame(loans(spark, data_dir))
-    totals = forest_importances(frame, layout)
-    kept = [name for name in STUDY_SOURCES if totals[name] > MIN_IMPORTANCE]
-    offsets = layout.offsets()
-    parts = [
-        F.slice(F.col("raw_features"), offsets[name][0] + 1, offsets[name][1])
-        for name in kept
-        if offsets[name][1] > 0
-    ]
-    features = F.concat(*parts) if parts else F.array().cast("array<double>")
+    kept = important_sources(forest_importances(frame, layout))
+    features = slots_of(layout, kept)
     return frame.select(
         KEY,
         F.array(*[F.lit(n) for n in kept]).cast("array<string>").alias("kept"),

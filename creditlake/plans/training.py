@@ -11,23 +11,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.functions.keys import unit_hash
-from creditlake.functions.scoring import above_threshold
+from creditlake.functions.scoring import LogisticWeights, load_logistic_weights, score_columns
 from creditlake.operators import evaluation as ev
 from creditlake.operators import models as mdl
 from creditlake.operators import sampling as samp
-from creditlake.plans.features import STUDY_SOURCES, forest_importances, study_frame
-from creditlake.plans.ingest import scan_typed
+from creditlake.plans.ingest import merge_loan_files, scan_typed
 from creditlake.schema import KEY, LABEL, SERVING_NUMBERS
 from creditlake.sources.tables import own_path, read_table
 from creditlake.sources.versions import current_version, new_version, publish
@@ -37,7 +37,6 @@ FOLD_SALT = "fold:"
 HOLDOUT_SALT = "holdout:"
 SAMPLE_SALT = "sample:"
 OVERSAMPLE_SALT = "over:"
-STUDY_SPLIT_SALT = "70:"
 TRAIN_FRACTION = 0.8
 
 
@@ -114,7 +113,7 @@ def train_balanced_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_score(loans(spark, data_dir), mdl.MODEL_KINDS["logistic"], balance=True)
 
 
-def _parallel(tasks: list[Callable[[], object]], parallelism: int) -> list:
+def in_parallel(tasks: list[Callable[[], object]], parallelism: int) -> list:
     """Run independent Spark jobs from driver threads so their tasks share the cluster."""
     if parallelism <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]
@@ -140,7 +139,7 @@ def compare_models(spark: SparkSession, data_dir: str, parallelism: int = 4) ->
         )
 
     try:
-        rows = _parallel([lambda n=n: run(n) for n in names], parallelism)
+        rows = in_parallel([lambda n=n: run(n) for n in names], parallelism)
     finally:
         df.unpersist()
     order = sorted(rows, key=lambda r: (-(r[1] if r[1] is not None else -1.0), r[0]))
@@ -179,7 +178,7 @@ def cross_validate(
             return ev.roc_auc_value(scored, "p_default", LABEL)
 
         jobs = [(n, k) for n in names for k in range(folds)]
-        aucs = _parallel([lambda n=n, k=k: run(n, k) for n, k in jobs], parallelism)
+        aucs = in_parallel([lambda n=n, k=k: run(n, k) for n, k in jobs], parallelism)
     finally:
         data.unpersist()
     by_model: dict[str, list] = {n: [] for n in names}
@@ -237,7 +236,7 @@ def tune_holdout(spark: SparkSession, data_dir: str, parallelism: int = 4) -> Da
                 ev.roc_auc_value(scored, "p", LABEL),
             )
 
-        results = _parallel([lambda p=p: run(p) for p in grid], parallelism)
+        results = in_parallel([lambda p=p: run(p) for p in grid], parallelism)
     finally:
         prepared.unpersist()
     best = min(
@@ -335,79 +334,39 @@ def score_new_loans(
     return mdl.score(model, landed, ["file_name", "line_no", KEY])
 
 
-# ---------------------------------------------------------------- the study as one report
+def refresh_serving_model_at(loans: DataFrame, current: LogisticWeights, model_path: str) -> DataFrame:
+    """Fit a candidate on the training side of ``loans`` and let it replace the serving model at
+    ``model_path`` if it ranks the test loans better than ``current``.
 
-
-def model_study(spark: SparkSession, data_dir: str, parallelism: int = 8) -> DataFrame:
-    """The study end to end as one long report (section, model, metric, value).
-
-    Study features are selected by forest importance; loans are split 70/30
-    by key; training rows are balanced by oversampling the minority after the
-    split; logistic regression, random forest and boosted trees are trained on
-    the selected feature array and compared on the untouched test rows; the
-    forest grid is tuned on a holdout and the three models are cross-validated
-    on the balanced training rows.
+    One row per model: its AUC on the test loans whose nine numbers are all there, and which
+    of the two serves from now on. A candidate that isn't promoted is saved, but no reader
+    of ``model_path`` sees it.
     """
-    frame, layout = study_frame(loans(spark, data_dir))
-    totals = forest_importances(frame, layout)
-    report: list[tuple[str, str, str, float | None]] = [
-        ("importance", "random_forest", name, totals[name]) for name in STUDY_SOURCES
-    ]
-    kept = [n for n in STUDY_SOURCES if totals[n] > 0.001]
-    offsets = layout.offsets()
-    parts = [
-        F.slice(F.col("raw_features"), offsets[n][0] + 1, offsets[n][1])
-        for n in kept
-        if offsets[n][1] > 0
-    ]
-    data = frame.where(F.col(LABEL).isin(0, 1) & F.col("raw_features").isNotNull()).select(
-        KEY, LABEL, array_to_vector(F.concat(*parts)).alias(mdl.FEATURES_COL)
-    )
-    u = unit_hash(STUDY_SPLIT_SALT, KEY)
-    train = data.where(u < F.lit(0.7))
-    test = data.where(u >= F.lit(0.7))
-    balanced = samp.oversample_minority(train, KEY, LABEL, OVERSAMPLE_SALT).drop("copy")
-    counts = samp.class_counts(balanced, LABEL)
-    report += [("balance", "training", f"rows_label_{k}", float(v)) for k, v in sorted(counts.items())]
-    balanced = mdl.with_label(balanced, LABEL).persist(StorageLevel.MEMORY_AND_DISK)
-    makers = {
-        "logistic": lambda: mdl.with_io(LogisticRegression(maxIter=100, regParam=0.0)),
-        "random_forest": lambda: mdl.random_forest(50, 5),
-        "gbt": lambda: mdl.gradient_boosted_trees(10, 5),
-    }
-
-    def evaluate(model, rows: DataFrame) -> dict:
-        scored = model.transform(rows).select(
-            KEY, LABEL, vector_to_array(F.col(mdl.PROBABILITY_COL))[1].alias("p_default")
-        ).withColumn("prediction", above_threshold(F.col("p_default")))
-        return ev.evaluate_predictions(scored, LABEL, "prediction", "p_default")
-
-    def held_out(name: str) -> list:
-        model = makers[name]().fit(balanced)
-        m = evaluate(model, test)
-        return [("test", name, k, m[k]) for k in ("auc", *ev.METRIC_NAMES)]
-
-    def fold_auc(name: str, k: int, folds: int = 5) -> tuple:
-        fold = F.floor(F.lit(float(folds)) * unit_hash(FOLD_SALT, KEY))
-        model = makers[name]().fit(balanced.where(fold != k))
-        return (name, evaluate(model, balanced.where(fold == k))["auc"])
-
-    try:
-        for rows in _parallel([lambda n=n: held_out(n) for n in makers], parallelism):
-            report += rows
-        folds = _parallel(
-            [lambda n=n, k=k: fold_auc(n, k) for n in makers for k in range(5)], parallelism
-        )
-    finally:
-        balanced.unpersist()
-    for name in makers:
-        values = [a for n, a in folds if n == name and a is not None]
-        report.append(("cross_validation", name, "mean_auc", sum(values) / len(values) if values else None))
-    tuned = tune_holdout(spark, data_dir, parallelism).where(F.col("chosen")).collect()
-    for r in tuned:
-        report += [
-            ("tuning", "random_forest", "num_trees", float(r["num_trees"])),
-            ("tuning", "random_forest", "max_depth", float(r["max_depth"])),
-            ("tuning", "random_forest", "validation_auc", r["validation_auc"]),
-        ]
-    return spark.createDataFrame(report, "section string, model string, metric string, value double")
+    spark = loans.sparkSession
+    train, test = split(loans)
+    whole = reduce(and_, [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).isNotNull() for c in SERVING_NUMBERS])
+    test = _inputs(test.where(whole))
+    candidate = fit_serving_model(train)
+    version = new_version(model_path)
+    candidate.save(version)
+    test_rows = test.count()
+    auc = ev.roc_auc_value(mdl.score(PipelineModel.load(version), test, [LABEL]), "p_default", LABEL)
+    current_auc = ev.roc_auc_value(test.select(LABEL, score_columns(current)["p_default"].alias("p_default")), "p_default", LABEL)
+    promoted = auc is not None and auc > current_auc
+    if promoted:
+        publish(spark, model_path, version)
+    rows = [("candidate", test_rows, auc, promoted), ("current", test_rows, current_auc, not promoted)]
+    return spark.createDataFrame(rows, "model string, test_rows bigint, auc double, promoted boolean")
+
+
+def refresh_serving_model(
+    spark: SparkSession,
+    data_dir: str,
+    merged_path: str | None = None,
+    landed_path: str | None = None,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Merge newly landed files, retrain on the result and promote the better of the new and the serving model."""
+    merged = merge_loan_files(spark, data_dir, merged_path, landed_path)
+    current = load_logistic_weights(read_table(spark, data_dir, "model_weights"), "serving_lr")
+    return refresh_serving_model_at(merged, current, model_path or own_path(spark, "serving_model"))
