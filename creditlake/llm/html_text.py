@@ -20,8 +20,8 @@ from creditlake.sources.tables import read_table
 
 NAME_BUCKETS, WORD_BUCKETS = 1024, 1024
 NAME_SIZE, WORD_SIZE, HIDDEN = 16, 4, 16
-#: Words of a block that its vector is made of, from its start; the text itself is never cut.
-READ_WORDS = 30
+#: Places for blocks in a batch of pages, each padded to the longest; a longer page is read alone.
+BATCH_PLACES = 20_000
 SAMPLE_PAGES = 200
 TRAINING_PAGES, STEPS, BATCH, RATE = 2_000, 500, 40, 0.01
 
@@ -46,7 +46,7 @@ def _bucket(word: str, size: int) -> int:
 def grid(pages: list[list[Block]]) -> Grid:
     blocks = [b for page in pages for b in page]
     bags = [[_bucket(n, NAME_BUCKETS) for n in b.path] for b in blocks]
-    words = [[NAME_BUCKETS + _bucket(w.lower(), WORD_BUCKETS) for w in b.text.split(" ", READ_WORDS)[:READ_WORDS]] for b in blocks]
+    words = [[NAME_BUCKETS + _bucket(w.lower(), WORD_BUCKETS) for w in b.text.split(" ")] for b in blocks]
     sizes = [len(bag) for pair in zip(bags, words) for bag in pair]
     buckets = np.array([x for pair in zip(bags, words) for bag in pair for x in bag], np.int64)
     lengths = np.array([len(page) for page in pages])
@@ -82,8 +82,11 @@ class BlockLabeller:
         x[g.place, g.page] = np.concatenate((vectors, g.facts), 1)
         return x
 
-    def read(self, x: np.ndarray, mask: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states in reading order; what isn't a block leaves the state at zero."""
+    def read(self, x: np.ndarray, mask: np.ndarray, gates: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
+        """Hidden states in reading order; what isn't a block leaves the state at zero.
+
+        What each step computed is only kept for ``learning``.
+        """
         h = c = np.zeros((x.shape[1], HIDDEN))
         states, steps = np.zeros((*x.shape[:2], HIDDEN)), []
         for t in range(len(x)):
@@ -93,7 +96,8 @@ class BlockLabeller:
             new, before = np.tanh(z[:, 3 * HIDDEN :]), c
             c = (f * c + i * new) * mask[t]
             h = states[t] = o * np.tanh(c) * mask[t]
-            steps.append((seen, i, f, o, new, before, c))
+            if learning:
+                steps.append((seen, i, f, o, new, before, c))
         return states, steps
 
     def unread(self, pull: np.ndarray, steps: list, mask: np.ndarray, gates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,16 +114,16 @@ class BlockLabeller:
             dx[t], dh, dc = back[:, : dx.shape[2]], back[:, dx.shape[2] : -1], dc * f
         return slope, dx
 
-    def logits(self, g: Grid) -> tuple[np.ndarray, tuple]:
+    def logits(self, g: Grid, learning: bool = False) -> tuple[np.ndarray, tuple]:
         x = self.inputs(g)
-        ahead, one = self.read(x, g.mask, self.weights[1])
-        back, two = self.read(x[::-1], g.mask[::-1], self.weights[2])
+        ahead, one = self.read(x, g.mask, self.weights[1], learning)
+        back, two = self.read(x[::-1], g.mask[::-1], self.weights[2], learning)
         both = np.concatenate((ahead, back[::-1], np.ones((*x.shape[:2], 1))), 2)[g.place, g.page]
         return (both @ self.weights[3])[:, 0], (both, one, two)
 
     def gradients(self, g: Grid, main: np.ndarray) -> list[np.ndarray]:
         """Of the mean cross-entropy over all blocks."""
-        logits, (both, one, two) = self.logits(g)
+        logits, (both, one, two) = self.logits(g, learning=True)
         error = ((_sigmoid(logits) - main) / len(main))[:, None]
         pull = np.zeros((*g.mask.shape[:2], 2 * HIDDEN))
         pull[g.place, g.page] = (error @ self.weights[3].T)[:, :-1]
@@ -147,13 +151,15 @@ class BlockLabeller:
                 w -= RATE * (1 - step / (STEPS + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
         return self
 
-    def main_text(self, htmls: list[str | None], batch: int = 128) -> list[str]:
+    def main_text(self, htmls: list[str | None]) -> list[str]:
         """Each page's blocks of main text in page order, joined by one space."""
         pages = [blocks_of(html) for html in htmls]
         out = [""] * len(pages)
         order = sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i]))
-        for first in range(0, len(order), batch):
-            some = order[first : first + batch]
+        while order:
+            longest = len(pages[order[-1]])
+            some = order[-max(1, BATCH_PLACES // longest) :]
+            del order[-len(some) :]
             kept = iter(self.logits(grid([pages[i] for i in some]))[0] > 0)
             for i in some:
                 out[i] = " ".join([b.text for b in pages[i] if next(kept)])

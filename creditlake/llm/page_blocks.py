@@ -15,6 +15,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose text isn't read on the page.
 UNREAD = frozenset("script style title template noscript select option button textarea svg iframe object".split())
 
+#: Elements that a new one ends, as their end tags may be left out.
+ENDED_BY = {
+    "li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
+    "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "tbody": {"thead", "tbody", "tr", "td", "th"},
+}
+
 
 @dataclass
 class Block:
@@ -51,11 +57,23 @@ class BlockParser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        self.end_left_open(tag)
         if tag not in VOID:
             given = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             words = re.findall("[a-z]+", re.sub("([A-Z])", r" \1", given).lower()) if given else []
             self.open.append(_Open(tag, [tag, *("." + w for w in words)]))
 
+    def end_left_open(self, tag: str) -> None:
+        """End what can't hold ``tag``, so that items without end tags aren't nested in each other."""
+        ended = ENDED_BY.get(tag, ())
+        end = len(self.open)
+        for depth in range(len(self.open) - 1, -1, -1) if ended else ():
+            if self.open[depth].tag in ended:
+                end = depth
+            elif self.open[depth].tag not in INLINE and self.open[depth].tag != "p":
+                break
+        del self.open[end:]
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
