@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm.tokens import WordEncoder, word_tokenizer
+from creditlake.llm.tokens import encoder_of, word_tokenizer
 from creditlake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -108,7 +108,7 @@ def pack_balanced(
         return pa.RecordBatch.from_arrays([pa.concat_arrays(names).take(pa.array(document)), *map(pa.array, columns)], [id_col, *PIECES])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(model.value)
+        encoder = encoder_of(model.value)
         first = TaskContext.get().partitionId() << 40
         names: list[pa.Array] = []
         ids: list[bytes] = []

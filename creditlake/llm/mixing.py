@@ -1,10 +1,10 @@
 """Mixing sources to target weights by temperature.
 
-Each source's share of all words is raised to one exponent and normalised again: 1
+Each source's share of all tokens is raised to one exponent and normalised again: 1
 keeps the shares, 0 makes the sources equal. Bisection finds the flattest mix within a
 target entropy and a limit on repetition. Weights become whole documents by walking
 through each source's blocks in a new permutation for every pass, until the source's
-budget of words is used.
+budget of tokens is used.
 """
 
 from __future__ import annotations
@@ -15,13 +15,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from creditlake.llm.tables import written
+from creditlake.llm.tokens import default_tokenizer, token_counter
 from creditlake.sources.tables import read_table
 
 MAX_REPEATS = 2.0
 #: Blocks that a source's documents are dealt into. The last pass takes whole blocks,
-#: so a source misses its budget by one block of words at most.
+#: so a source misses its budget by one block of tokens at most.
 BLOCKS = 4096
-WORD = r"[^\x20\x09-\x0D]+"
+#: Blocks' passes that are sent to every executor; more are joined with a shuffle.
+BROADCAST_PASSES = 500_000
 
 
 def weights_at(sizes: dict[str, float], exponent: float) -> dict[str, float]:
@@ -38,7 +41,7 @@ def entropy(weights: dict[str, float]) -> float:
 
 
 def passes_at(sizes: dict[str, float], exponent: float, budget: float | None) -> dict[str, float]:
-    """How often each source's words are read for a mix of ``budget`` words.
+    """How often each source's tokens are read for a mix of ``budget`` tokens.
 
     Without a budget the mix is as small as it can be with every document in it.
     """
@@ -85,15 +88,17 @@ def mix_sources(
     target_entropy: float | None = None,
     max_repeats: float | None = MAX_REPEATS,
     seed: int = 0,
+    tokenizer_path: str | None = None,
 ) -> DataFrame:
     """``doc`` (a row of ``docs``), ``pass`` (from 0), ``place`` and ``weight`` for every
     time that a document occurs in the mix.
 
-    ``weight`` is its source's target share of the words. Reading the rows by pass and
+    ``weight`` is its source's target share of the tokens. Reading the rows by pass and
     place gives the mix in permuted order with the sources interleaved. ``budget`` is in
-    words; without one every document occurs at least once. A null source is a source of
-    its own. Documents without words, and sources that have no other documents, are dealt
+    tokens; without one every document occurs at least once. A null source is a source of
+    its own. Documents without tokens, and sources that have no other documents, are dealt
     like the rest and cost nothing. One row per source reaches the driver.
+    ``tokenizer_path`` defaults to the byte-level file in TOKENIZER_DIR.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col(f"doc.`{source_col}`").cast("string")), F.lit(""))
     dealt = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).select(
@@ -101,26 +106,30 @@ def mix_sources(
         source.alias("source"),
         F.pmod(F.xxhash64(F.col(f"doc.`{id_col}`"), F.lit(seed)), F.lit(BLOCKS)).alias("block"),
     )
-    words = F.coalesce(F.regexp_count(F.col(f"doc.`{text_col}`"), F.lit(WORD)), F.lit(0))
-    blocks = dealt.groupBy("source", "block").agg(F.sum(words).alias("words")).persist()
-    sizes = {r["source"]: float(r["words"]) for r in blocks.groupBy("source").agg(F.sum("words").alias("words")).collect()}
+    count = token_counter(docs.sparkSession, tokenizer_path or default_tokenizer())
+    counted = dealt.select("source", "block", count(F.col(f"doc.`{text_col}`")).alias("tokens"))
+    blocks = written(counted.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "source-blocks")
+    sizes = {r["source"]: float(r["tokens"]) for r in blocks.groupBy("source").agg(F.sum("tokens").alias("tokens")).collect()}
     exponent = find_exponent(sizes, budget, target_entropy, max_repeats)
     weights, passes = weights_at(sizes, exponent), passes_at(sizes, exponent, budget)
     plan = docs.sparkSession.createDataFrame(
         [(name, weights[name], passes[name] * sizes[name], math.ceil(passes[name] - 1e-9)) for name in sizes],
         "source string, weight double, budget double, passes int",
     )
-    # whole blocks, as long as most of a block's words are within the source's budget; without
+    # whole blocks, as long as most of a block's tokens are within the source's budget; without
     # a given one the first pass is whole, whatever rounding does to the sum
     walked = Window.partitionBy("source").orderBy("pass", F.xxhash64("source", "pass", "block", F.lit(seed)), "block")
     taken = (
         blocks.join(F.broadcast(plan), "source")
         .where("passes > 0")
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)))
-        .withColumn("read", F.sum("words").over(walked.rowsBetween(Window.unboundedPreceding, 0)))
-        .where((F.lit(budget is None) & (F.col("pass") == 0)) | (F.col("read") - F.col("words") / 2 <= F.col("budget")))
+        .withColumn("read", F.sum("tokens").over(walked.rowsBetween(Window.unboundedPreceding, 0)))
+        .where((F.lit(budget is None) & (F.col("pass") == 0)) | (F.col("read") - F.col("tokens") / 2 <= F.col("budget")))
         .select("source", "block", "pass", "weight")
     )
+    taken = written(taken, "block-passes")
+    if taken.count() <= BROADCAST_PASSES:
+        taken = F.broadcast(taken)
     place = F.xxhash64(F.col("source"), F.col("pass"), F.col("block"), F.col(f"doc.`{id_col}`"), F.lit(seed))
     return dealt.join(taken, ["source", "block"]).select("doc", "pass", place.alias("place"), "weight")
 

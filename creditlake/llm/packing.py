@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlake.llm.tables import written
-from creditlake.llm.tokens import Encoder, default_tokenizer
+from creditlake.llm.tokens import default_tokenizer, encoder_of
 from creditlake.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -46,7 +46,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: st
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(model.value)
+        encoder = encoder_of(model.value)
         for batch in batches:
             rows = [
                 (row, *piece)

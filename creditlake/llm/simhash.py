@@ -136,28 +136,41 @@ def group_near_copies(
     zero and are linked like any other. A row without an id has the component of its
     fingerprint, null if no row there has an id. Repeated rows are all returned.
     """
-    hashed = with_fingerprint(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")), "text", shingle_words)
-    hashed = written(hashed.select("id", "simhash"), "simhash")
-    prints = hashed.groupBy("simhash").agg(F.min("id").alias("first_id"))
-    links = close_links(prints.select("simhash"), max_bits, shared_blocks, dense_key)
-    rooted = prints.join(connected(links), F.col("simhash") == F.col("node"), "left").select(
-        "simhash", "first_id", F.coalesce("root", "simhash").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = rooted.join(smallest, "root").select("simhash", "component_id")
+    source = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"), F.lit(0).alias("row"))
+    hashed = written(with_fingerprint(source, "text", shingle_words).drop("text"), "simhash")
+    classes = _first_rows(hashed, max_bits, shared_blocks, dense_key).select("simhash", F.col("first.id").alias("component_id"))
     return hashed.join(classes, "simhash").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
+def _first_rows(hashed: DataFrame, max_bits: int, shared_blocks: int, dense_key: int) -> DataFrame:
+    """Every ``simhash`` of ``hashed`` (id, row, simhash) with ``first``, the first row of its
+    component: the smallest id, rows without one last, then the smallest ``row``."""
+    first = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
+    prints = hashed.groupBy("simhash").agg(F.min(first).alias("first"))
+    links = close_links(prints.select("simhash"), max_bits, shared_blocks, dense_key)
+    rooted = prints.join(connected(links), F.col("simhash") == F.col("node"), "left").select(
+        "simhash", "first", F.coalesce("root", "simhash").alias("root")
+    )
+    rooted = written(rooted, "simhash-roots")
+    # from a table of its own, so that Spark can split the rows of a large component in the join
+    first_of = written(rooted.groupBy("root").agg(F.min("first").alias("first")), "simhash-components")
+    return rooted.drop("first").join(first_of, "root").select("simhash", "first")
+
+
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents whose group of near copies has a smaller id.
+    """``docs`` with one row of every group of near copies, the one with the smallest id.
 
-    Rows that repeat the staying id are that same document and stay; a row without an id
-    can't be told from the others and stays too.
+    Rows are told apart by themselves and not by id: of rows that repeat, one stays, and
+    different texts under one id are judged each for itself. Of near copies without an id,
+    one stays if no row of their group has an id.
     """
-    gone = group_near_copies(docs, id_col, text_col).where(F.col(id_col) != F.col("component_id"))
-    return docs.join(gone.select(id_col), id_col, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = written(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    source = rows.select(F.col(f"doc.`{id_col}`").alias("id"), F.col(f"doc.`{text_col}`").alias("text"), "row")
+    hashed = written(with_fingerprint(source, "text").drop("text"), "simhash")
+    staying = _first_rows(hashed, MAX_BITS, SHARED_BLOCKS, DENSE_KEY).select("first.row").distinct()
+    return rows.join(staying, "row", "left_semi").select("doc.*")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

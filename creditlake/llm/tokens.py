@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import unicodedata
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 import regex
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text before it merges bytes.
@@ -14,6 +20,8 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+#: White space that isn't cut before its last space.
+WIDE_SPACE = re.compile(r"\s\s(?:\s|\Z)")
 #: The character that stands for each byte in a byte-level vocabulary: itself if it can be
 #: seen, else the next one from 256 on.
 SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -33,13 +41,18 @@ def word_tokenizer() -> str:
 
 
 class Encoder(dict):
-    """Little-endian 32-bit ids of texts. Most words repeat, so each piece is encoded once."""
+    """Little-endian 32-bit ids of texts. Most words repeat, so each piece is encoded once.
+
+    A space always begins a piece unless it stands among other white space, so what
+    follows a single space up to the next one is remembered as well.
+    """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.spaced = Spaced(self)
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -54,7 +67,24 @@ class Encoder(dict):
         if any(name in text for name in self.added):  # these have ids of their own, which the model doesn't know
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
-        return b"".join(map(self.__getitem__, PIECES.findall(text)))
+        if WIDE_SPACE.search(text):
+            return b"".join(map(self.__getitem__, PIECES.findall(text)))
+        first, *others = text.split(" ")
+        return b"".join(map(self.__getitem__, PIECES.findall(first))) + b"".join(map(self.spaced.__getitem__, others))
+
+
+class Spaced(dict):
+    """Ids of a space and what follows it up to the next one."""
+
+    def __init__(self, encoder: Encoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[chunk] = b"".join(map(self.encoder.__getitem__, PIECES.findall(" " + chunk)))
+        return ids
 
 
 #: How the lower-case word tokenizer splits a text, whose white space separates and is dropped.
@@ -90,3 +120,29 @@ class WordEncoder(Encoder):
         if SEPARATORS.search(text):
             chunks = regex.split(r"\p{White_Space}+", text)
         return b"".join(map(self.__getitem__, chunks))
+
+
+def encoder_of(tokenizer_json: str) -> Encoder:
+    """The encoder for a tokenizer file; a file that neither fits is refused."""
+    kind = json.loads(tokenizer_json)
+    steps = [kind["normalizer"], kind["pre_tokenizer"]]
+    steps = [x["type"] for step in steps if step for x in step.get("normalizers", step.get("pretokenizers", [step]))]
+    if steps == ["ByteLevel"] and kind["pre_tokenizer"]["use_regex"] and not kind["pre_tokenizer"]["add_prefix_space"]:
+        return Encoder(tokenizer_json)
+    if steps == ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]:
+        return WordEncoder(tokenizer_json)
+    raise ValueError(f"no encoder for a tokenizer with the steps {', '.join(steps)}")
+
+
+def token_counter(spark: SparkSession, tokenizer_path: str) -> Callable[[Column], Column]:
+    """A function that counts the tokens of a text column; null has none."""
+    with open(tokenizer_path, encoding="utf-8") as file:
+        model = spark.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf("long")
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = encoder_of(model.value)
+        for batch in batches:
+            yield pd.Series([len(encoder.ids(text or "")) // 4 for text in batch], dtype="int64")
+
+    return tokens

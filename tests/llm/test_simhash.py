@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from creditlake.llm.components import connected
-from creditlake.llm.simhash import close_links, fingerprints, group_near_copies
+from creditlake.llm.simhash import close_links, drop_near_copies, fingerprints, group_near_copies
 
 
 def plain_fingerprint(text):
@@ -74,3 +74,14 @@ def test_documents_get_the_smallest_id_of_their_group(documents):
     assert {r.fingerprint for r in got} == by_print
     assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 3), (2, 2), (3, 3), (5, 3), (8, 2), (9, 9), (9, 9)]
     assert group_near_copies(documents([])).collect() == []
+
+
+def test_one_row_of_each_group_stays(documents):
+    text, other = (" ".join(f"{w}{i}" for i in range(400)) for w in ("word", "else"))
+    near = text.replace("word399", "changed")
+    rows = [(1, text), (2, near), (2, "an unrelated text under the same id"), (None, near), (3, other), (3, other)]
+    rows += [(None, "copies without an id, which is the smallest of none"), (None, "copies without an id, which is the smallest of none")]
+    kept = drop_near_copies(documents(rows))
+    assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == sorted((i or 0, t) for i, t in (rows[0], rows[2], rows[4], rows[6]))
+    assert drop_near_copies(documents([])).collect() == []
