@@ -8,6 +8,7 @@ and different values never share one.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 from functools import reduce
 
@@ -43,21 +44,32 @@ ABROAD = (
     rf"|(?<![\w+./-]){NO_PHONE}00[1-9](?:{JOINT}\d){{8,13}}(?!\w)"
 )
 #: National numbers: North American ones, those with a leading zero, and any behind a word for a phone.
-#: The largest 32-bit integers and the row of all digits are no phone numbers.
+#: Nine digits or more in one piece may be any number, so only such a word makes them a phone's.
 PHONE = (
     rf"{ABROAD}|\(\d{{3}}\) ?\d{{3}}[ .-]?\d{{4}}(?!\d)"
-    r"|(?<![\w+$€£/=#]|\d[.-]|\.)(?!2147483647|2147483648|429496729\d|0123456789)(?:"
-    r"(?:1[ .-]?)?(?:\d{3}[.-]\d{3}[.-]\d{4}|[2-9]\d\d ?[2-9]\d\d[ -]?\d{4})(?!\w)"
-    rf"|{NO_PHONE}0[1-9](?:{JOINT}\d){{7,10}}(?!\w))"
+    r"|(?<![\w+$€£/=#]|\d[.-]|\.)(?:"
+    r"(?!\d{9})(?:1[ .-]?)?(?:\d{3}[.-]\d{3}[.-]\d{4}|[2-9]\d\d ?[2-9]\d\d[ -]?\d{4})(?!\w)"
+    rf"|{NO_PHONE}(?!\d{{9}})0[1-9](?:{JOINT}\d){{7,10}}(?!\w))"
     rf"|(?<!\w)\(0[1-9](?:{JOINT}\d){{7,10}}(?!\w)"
     rf"|(?<=(?:[Tt]el|TEL|[Pp]hone|PHONE|[Ff]ax|FAX|[Mm]obile|[Cc]ell)[.:]{{0,2}} ?){NO_PHONE}\d(?:{JOINT}\d){{6,11}}(?!\w)"
 )
+#: How many letters and digits the countries' bank account numbers (IBAN) have.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV", 29: "BR PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+ACCOUNT = "|".join(
+    rf"(?:{'|'.join(countries.split())})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items()
+)
+ACCOUNT = rf"(?<![\p{{L}}\p{{N}}])(?:{ACCOUNT})(?![\p{{L}}\p{{N}}])"
 #: Numbers in a row, with 13 digits or more: one or several cards in any grouping, maybe with other numbers around.
 CARD = r"(?<!\d)(?=(?:\d[ -]?){12}\d)\d{1,19}+(?!\d)(?:[ -]\d{1,19}+(?!\d)){0,500}+"
 SECRET = r"(?<![0-9A-Za-z])(?:(?=[a-f]*\d)[0-9a-f]{32,64}|(?=[A-F]*\d)[0-9A-F]{32,64})(?![0-9A-Za-z])"
 #: One look at the next character rules out most places before the patterns are tried.
 PRIVATE = (
-    f"(?=[\\da-fA-F]{{8}}){SECRET}|(?=[\\d+(])(?:{'|'.join((ADDRESS, DATE, SOCIAL, PHONE, CARD))})"
+    f"(?=[A-Z]{{2}}\\d\\d){ACCOUNT}|(?=[\\da-fA-F]{{8}}){SECRET}|(?=[\\d+(])(?:{'|'.join((ADDRESS, DATE, SOCIAL, PHONE, CARD))})"
     f"|(?=[JFMASONDjfmasond]){MONTH_FIRST}|{EMAIL}"
 )
 #: Every private value has one of these characters.
@@ -71,7 +83,7 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def permuted(left: Column, right: Column, lefts: Column, rights: Column, key: str, kind: str) -> Column:
+def permuted(left: Column, right: Column, lefts: Column, rights: Column, key: Column, kind: str) -> Column:
     """A keyed permutation of the pairs (a, b) below (lefts, rights), applied to (left, right).
 
     Every round adds to one half a keyed hash of the other one, which can be undone
@@ -79,7 +91,7 @@ def permuted(left: Column, right: Column, lefts: Column, rights: Column, key: st
     """
 
     def hashed(turn: Column, half: Column, below: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), lefts.cast("string"), turn.cast("string"), half.cast("string")), 256)
+        digest = F.sha2(F.concat_ws("|", key, F.lit(kind), lefts.cast("string"), turn.cast("string"), half.cast("string")), 256)
         return F.pmod(F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"), below)
 
     def turned(state: Column, turn: Column) -> Column:
@@ -94,7 +106,7 @@ def permuted(left: Column, right: Column, lefts: Column, rights: Column, key: st
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, turned)
 
 
-def permuted_digits(digits: Column, key: str, kind: str) -> Column:
+def permuted_digits(digits: Column, key: Column, kind: str) -> Column:
     """Another string of as many digits (2 to 36)."""
     half = F.floor(F.length(digits) / 2).cast("int")
     rest = (F.length(digits) - half).cast("int")
@@ -117,7 +129,7 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: Column) -> Column:
     """The pseudonym of a valid card number."""
     digits = _digits(value)
 
@@ -129,7 +141,7 @@ def _card(value: Column, key: str) -> Column:
     return _in_format(value, bound(permuted_digits(digits.substr(F.lit(1), F.length(digits) - 1), key, "card"), checked))
 
 
-def _cards(value: Column, key: str) -> Column:
+def _cards(value: Column, key: Column) -> Column:
     """``text``: numbers in a row with the cards among them replaced, and ``times``: how many.
 
     From left to right, the longest row of whole groups that is a valid number is a card.
@@ -160,14 +172,41 @@ def _cards(value: Column, key: str) -> Column:
     return bound(F.regexp_extract_all(value, F.lit(r"\d+\D?"), F.lit(0)), read)
 
 
-def _phone(value: Column, key: str) -> Column:
+def _account(value: Column, key: Column) -> Column:
+    """The pseudonym of a bank account number: another valid one of the same country and bank letters."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+
+    def remainder(number: Column) -> Column:
+        """``number`` modulo 97, with A to Z read as 10 to 35."""
+        code = lambda c: F.when(c.rlike(r"\d"), c.cast("int")).otherwise(F.ascii(c) - 55)
+        add = lambda total, c: (total * F.when(c.rlike(r"\d"), 10).otherwise(100) + code(c)) % 97
+        return F.aggregate(F.split(number, "(?!^)(?!$)"), F.lit(0), add)
+
+    country, own = F.substring(plain, 1, 2), plain.substr(F.lit(5), F.length(plain))
+
+    def checked(new: Column) -> Column:
+        check = F.lpad((98 - remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, F.lit("0"))
+        return F.concat(country, check, new)
+
+    def spaced(new: Column) -> Column:
+        """``new`` with the spaces of ``value``."""
+        place = lambda i: F.length(F.replace(value.substr(F.lit(1), i), F.lit(" "), F.lit("")))
+        put = lambda i: F.when(value.substr(i, F.lit(1)) == " ", " ").otherwise(new.substr(place(i), F.lit(1)))
+        return F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), put), "")
+
+    moved = bound(bound(_in_format(own, permuted_digits(_digits(own), key, "account")), checked), spaced)
+    valid = remainder(F.concat(own, F.substring(plain, 1, 4))) == 1
+    return F.when(valid & (F.length(_digits(own)) > 1), moved).otherwise(value)
+
+
+def _phone(value: Column, key: Column) -> Column:
     """Another number of the same country; the same one in any grouping, with or without its prefix."""
     prefix = F.regexp_extract(value, rf"^(?:\+(?:\d{{1,3}}(?!\d)|{COUNTRY})|00{COUNTRY}|\(?0|1(?=(?:\D*\d){{10}}$))", 0)
     number = value.substr(F.length(prefix) + 1, F.length(value))
     return F.concat(prefix, _in_format(number, permuted_digits(_digits(number), key, "phone")))
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """Another day in the same form. 3/4/2024 is read as March 4, 3.4.2024 and 3-4-2024 as April 3,
     and either the other way round where only that is a date."""
     parts = F.regexp_extract_all(value, F.lit(r"(?<!\d)\d\d?(?!\d)"), F.lit(0))
@@ -208,7 +247,7 @@ def _date(value: Column, key: str) -> Column:
     return bound(number, moved)
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda x: x.cast("int"))
     pair = permuted(parts[0] * 256 + parts[1], parts[2] * 256 + parts[3], F.lit(65536), F.lit(65536), key, "address")
     written = lambda p: [x.cast("string") for half in (p["a"], p["b"]) for x in (F.floor(half / 256), half % 256)]
@@ -216,19 +255,20 @@ def _address(value: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda x: x < 256), moved).otherwise(value)
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """``text``: one found value with its pseudonym, or as it was if it fails its format's check,
     and ``times``: how many values were replaced in it.
 
     Names in e-mail addresses and hexadecimal secrets have no numeric format; they become
     a keyed digest.
     """
-    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lower(value)), 256)
+    digest = F.sha2(F.concat_ws("|", key, F.lower(value)), 256)
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     secret = F.substring(digest, 1, 64).substr(F.lit(1), F.length(value))
     secret = F.when(value.rlike("[A-F]"), F.upper(secret)).otherwise(secret)
     kinds = [
         (value.contains("@"), F.concat(F.lit("p"), F.substring(digest, 1, 12), F.lit("@"), F.substring_index(value, "@", -1))),
+        (whole(ACCOUNT), _account(value, key)),
         (whole("[0-9a-fA-F]{32,64}"), secret),
         (whole(SOCIAL), _in_format(value, permuted_digits(_digits(value), key, "social"))),
         (whole(f"{DATE}|{MONTH_FIRST}"), _date(value, key)),
@@ -243,17 +283,21 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     """``docs`` with private values in the text replaced, and their number as n_replaced.
 
     Found are e-mail addresses, phone numbers, IPv4 addresses, dates with a four-digit year
-    (in figures or with an English month), social security numbers, payment cards and long
-    hexadecimal secrets. Phone numbers are international, North American or have a leading
-    zero; others are found behind a word such as "Tel". Numbers that fail their check
-    (the cards' last digit, an address part above 255, a day that doesn't exist) stay. Null
+    (in figures or with an English month), social security numbers, payment cards, bank
+    accounts (IBAN) and long hexadecimal secrets. Phone numbers are international, North American or have a leading
+    zero; others, and those written in one piece, are found behind a word such as "Tel". Numbers that fail their check
+    (the cards' last digit, the accounts' check digits, an address part above 255, a day that doesn't exist) stay. Null
     texts stay null. An existing column n_replaced is overwritten. Whoever has ``key`` can
-    undo the permutations, so keep it apart from the output.
+    undo the permutations, so keep it apart from the output. It travels as data, so that no
+    query plan or event log shows it. An empty key is refused.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    secret = docs.sparkSession.createDataFrame([(key,)], "secret string").scalar()
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "n_replaced"]).alias("row")
     text = F.col(f"row.`{text_col}`")
-    found = docs.select(row).withColumn("found", F.when(text.rlike(TELLTALE), F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))))
-    moved = found.withColumn("moved", F.transform("found", lambda value: pseudonym(value, key)))
+    found = docs.select(row, secret.alias("secret")).withColumn("found", F.when(text.rlike(TELLTALE), F.regexp_extract_all(text, F.lit(PRIVATE), F.lit(0))))
+    moved = found.withColumn("moved", F.transform("found", lambda value: pseudonym(value, F.col("secret"))))
     pieces = F.zip_with(F.split(text, PRIVATE, -1), "moved", lambda before, value: F.concat(before, F.coalesce(value["text"], F.lit(""))))
     replaced = F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(text)
     changed = F.aggregate("moved", F.lit(0), lambda total, value: total + value["times"])
@@ -264,6 +308,11 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
 
 
 def private_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with pseudonyms for personal data."""
+    """All documents with pseudonyms for personal data.
+
+    The key is the session setting ``spark.creditlake.pseudonym.secret``; Spark hides settings
+    of such names in its logs. Without it, the run draws a key that nobody keeps: values stay
+    linked within the run, and no one can undo or repeat their pseudonyms.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, key=spark.conf.get("spark.creditlake.pseudonymKey", "change-me"))
+    return pseudonymise(docs, key=spark.conf.get("spark.creditlake.pseudonym.secret", None) or secrets.token_hex(32))

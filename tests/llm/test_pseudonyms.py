@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from creditlake.llm.pseudonyms import DAY_PARTS, permuted, permuted_digits, pseudonymise
@@ -19,11 +20,11 @@ def texts(spark, *rows, key="k"):
 
 
 def test_every_domain_is_permuted_without_collisions(spark):
-    digits = spark.range(1000).select(permuted_digits(F.lpad(F.col("id").cast("string"), 3, "0"), "k", "x").alias("d"))
+    digits = spark.range(1000).select(permuted_digits(F.lpad(F.col("id").cast("string"), 3, "0"), F.lit("k"), "x").alias("d"))
     assert sorted(r.d for r in digits.collect()) == [f"{i:03}" for i in range(1000)]
     lefts, rights = DAY_PARTS
     days = spark.range(lefts * rights).select(
-        permuted(F.floor(F.col("id") / rights), F.col("id") % rights, F.lit(lefts), F.lit(rights), "k", "d").alias("p")
+        permuted(F.floor(F.col("id") / rights), F.col("id") % rights, F.lit(lefts), F.lit(rights), F.lit("k"), "d").alias("p")
     )
     assert days.distinct().count() == lefts * rights
     assert days.where(f"p.a between 0 and {lefts - 1} and p.b between 0 and {rights - 1}").count() == lefts * rights
@@ -43,7 +44,7 @@ def test_values_keep_their_format(spark):
 
 def test_every_way_of_writing_is_found(spark):
     # invented numbers and dates
-    phones = ["+14155550132", "(212) 555-0134", "212-555-0134", "2125550134", "+44 20 7946 0958", "+49 30 12345678", "030 12345678"]
+    phones = ["+14155550132", "(212) 555-0134", "212-555-0134", "212 5550134", "+44 20 7946 0958", "+49 30 12345678", "030 12345678"]
     phones += ["01 23 45 67 89", "0044 20 7946 0958", "1-212-555-0134"]
     cards = ["3782 822463 10005", "4417-7442-8035-1547", "44 17 74 42 80 35 15 47", "4417744280351547"]
     dates = ["3/14/2024", "14/03/2024", "14 March 2024", "March 14th, 2024", "Mar 5, 2024", "1.2.2003", "2024-3-4", "14-Mar-2024"]
@@ -65,7 +66,7 @@ def test_cards_among_other_numbers(spark):
 
 
 def test_values_that_fail_their_check_stay(spark):
-    plain = ["4417744280351548", "999.1.1.1", "2023-02-30", "1.2.3.4.5", "12345", "version 3.0", "2147483647", "1700000000", "", "a@b", None, "x " * 90_000]
+    plain = ["4417744280351548", "999.1.1.1", "2023-02-30", "1.2.3.4.5", "12345", "version 3.0", "2147483647", "order 2024567890", "0301234567", "1700000000", "", "a@b", None, "x " * 90_000]
     assert texts(spark, *plain) == plain
 
 
@@ -83,3 +84,33 @@ def test_clashing_columns_and_empty_table(spark):
     assert out.columns == ["doc_id", "text", "found", "n_replaced"]
     assert (out.first().found, out.first().n_replaced) == ("mine", 1)
     assert pseudonymise(docs.limit(0), "k").collect() == []
+
+
+def test_bank_accounts_stay_valid(spark):
+    # the published example numbers of three countries; the last one has a wrong check digit
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO9386011117947"]
+    value = lambda number: int("".join(str(int(c, 36)) for c in number[4:] + number[:4]))
+    outs = texts(spark, *[f"to {x} THE bank" for x in accounts], "to DE88370400440532013000 today")
+    for account, out in zip(accounts, outs):
+        new = out[3:-9]
+        assert out == f"to {new} THE bank" and new != account and new[:2] == account[:2]
+        assert [c.isdigit() for c in new] == [c.isdigit() for c in account]
+        assert value(new.replace(" ", "")) % 97 == 1
+    assert outs[3] == "to DE88370400440532013000 today"
+    spaced, whole = texts(spark, accounts[0], accounts[0].replace(" ", ""))
+    assert spaced.replace(" ", "") == whole
+
+
+def test_phone_words_make_plain_digits_a_phone_number(spark):
+    # invented number
+    (out,) = texts(spark, "Tel. 2125550134")
+    assert out.startswith("Tel. ") and "2125550134" not in out
+
+
+def test_the_key_is_in_no_plan(spark):
+    docs = spark.createDataFrame([("+1 (017) 555-7713",)], "text string")  # invented number
+    out = pseudonymise(docs, "open-sesame")
+    out.collect()
+    assert "open-sesame" not in out._jdf.queryExecution().toString()
+    with pytest.raises(ValueError):
+        pseudonymise(docs, "")
