@@ -8,7 +8,6 @@ never remove anything.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,29 +75,6 @@ def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     df.select(df[column].cast("string")).write.text(path)
 
 
-def complete_batches(spark: SparkSession, path: str, batch_id: int | None = None) -> list[str]:
-    """Folders of the micro-batches (or of one) that were written to the end under ``path``."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch={'*' if batch_id is None else batch_id}-*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return [mark.getPath().getParent().toString() for mark in found or []]
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch of a stream exactly once.
-
-    Every attempt has a folder of its own. What an attempt that broke off left behind is
-    never read, and a batch that is replayed after it was complete is not written again.
-    """
-    if not complete_batches(df.sparkSession, path, batch_id):
-        df.write.parquet(f"{path}/batch={batch_id}-{uuid.uuid4().hex}")
-
-
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of all complete micro-batches under ``path``; none before the first."""
-    folders = complete_batches(spark, path)
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
 def records_source(
     spark: SparkSession, records: Iterable[Mapping[str, object]], schema: T.StructType
 ) -> DataFrame:

@@ -30,7 +30,8 @@ from creditlake.functions.scoring import (
 )
 from creditlake.operators.models import score
 from creditlake.schema import APPLICATION_EVENT_SCHEMA, APPLICATION_TOPIC
-from creditlake.sources.storage import path_status, read_batches, write_batch
+from creditlake.sources.batches import ROWS_PER_FILE, merge_batches, read_batches, write_batch
+from creditlake.sources.storage import path_status
 from creditlake.sources.tables import spread
 
 PREDICTION_SCHEMA = (
@@ -39,9 +40,6 @@ PREDICTION_SCHEMA = (
 )
 REJECT_SCHEMA = "partition int, offset bigint, reason string"
 
-#: Rows of one output file, so that a micro-batch's files follow its size and not the cores.
-ROWS_PER_FILE = 1_000_000
-
 
 def kafka_application_stream(
     spark: SparkSession,
@@ -141,3 +139,9 @@ def start_scoring(
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of all batches written so far."""
     return read_batches(spark, path, schema)
+
+
+def merge_outputs(spark: SparkSession, predictions_path: str, rejects_path: str) -> None:
+    """Merge the small files that many batches left; the scorer may run meanwhile."""
+    merge_batches(spark, predictions_path, PREDICTION_SCHEMA)
+    merge_batches(spark, rejects_path, REJECT_SCHEMA)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditlake.functions.scoring import LogisticWeights, load_logistic_weights
 from creditlake.plans.messages import DECODED_MESSAGES_CTE
@@ -12,7 +13,9 @@ from creditlake.plans.training import saved_serving_model
 from creditlake.sources.tables import new_output_path, read_table, table_path
 from creditlake.streaming.applications import (
     PREDICTION_SCHEMA,
+    REJECT_SCHEMA,
     file_application_stream,
+    merge_outputs,
     read_output,
     start_scoring,
 )
@@ -23,6 +26,7 @@ def score_stream_once(
     events_path: str,
     model: LogisticWeights | PipelineModel,
     output_path: str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every message available at ``events_path`` and return all predictions so far.
 
@@ -31,7 +35,7 @@ def score_stream_once(
     messages are scored.
     """
     query = start_scoring(
-        file_application_stream(spark, events_path),
+        file_application_stream(spark, events_path, files_per_batch),
         model,
         f"{output_path}/predictions",
         f"{output_path}/rejects",
@@ -42,6 +46,38 @@ def score_stream_once(
     return read_output(spark, f"{output_path}/predictions", PREDICTION_SCHEMA)
 
 
+def compact_stream_scores(
+    spark: SparkSession,
+    events_path: str,
+    model: LogisticWeights | PipelineModel,
+    output_path: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Score what has arrived since the last run, merge small output files, and count for each
+    topic partition what a reader finds: every message once, as a score or a reject."""
+    score_stream_once(spark, events_path, model, output_path, files_per_batch)
+    merge_outputs(spark, f"{output_path}/predictions", f"{output_path}/rejects")
+    scores = read_output(spark, f"{output_path}/predictions", PREDICTION_SCHEMA)
+    rejects = read_output(spark, f"{output_path}/rejects", REJECT_SCHEMA)
+    records = scores.select("partition", "offset", "prediction", F.lit(True).alias("scored")).unionByName(
+        rejects.select("partition", "offset", F.lit(None).cast("int").alias("prediction"), F.lit(False).alias("scored"))
+    )
+    each_offset = records.groupBy("partition", "offset").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("scored").alias("scored"),
+        F.count_if(F.col("prediction") == 1).alias("predicted_defaults"),
+    )
+    return each_offset.groupBy("partition").agg(
+        F.sum("records").alias("records"),
+        F.count(F.lit(1)).alias("offsets"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.sum("scored").alias("scored"),
+        (F.sum("records") - F.sum("scored")).alias("rejected"),
+        F.sum("predicted_defaults").alias("predicted_defaults"),
+    )
+
+
 def stream_score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Application messages scored by the streaming query, read back from its sink."""
     return score_stream_once(

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlake.functions.messages import decode_messages
 from creditlake.plans.messages import DECODED_MESSAGES_CTE
-from creditlake.sources.storage import read_batches, write_batch
+from creditlake.sources.batches import read_batches, write_batch
 from creditlake.sources.tables import new_output_path, table_path
 from creditlake.streaming.applications import file_application_stream
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditlake.functions.scoring import load_logistic_weights
 from creditlake.operators import evaluation as ev
 from creditlake.plans import features, messages, sampling, training
-from creditlake.sources.storage import read_batches, write_batch
+from creditlake.sources.batches import finished_folders, merge_batches, read_batches, write_batch
 from creditlake.sources.tables import read_table, table_path
 from creditlake.streaming import jobs as stream_jobs
 from creditlake.streaming.applications import (
@@ -242,3 +242,19 @@ def test_batches_are_written_once_and_broken_attempts_ignored(spark, tmp_path):
     for batch, rows in ((0, 7), (0, 7), (1, 2), (10, 3)):
         write_batch(spark.range(rows), path, batch)
     assert read_batches(spark, path, "id long").count() == 12
+
+
+def test_merged_batches_are_read_once(spark, tmp_path):
+    path = str(tmp_path / "out")
+    numbers = lambda: sorted(r.id for r in read_batches(spark, path, "id long").collect())
+    for batch in range(112):
+        write_batch(spark.range(batch, batch + 1, 1, 1), path, batch)
+        if batch in (25, 104):
+            before = read_batches(spark, path, "id long")
+            merge_batches(spark, path, "id long")
+            write_batch(spark.range(1), path, batch)  # a replay after the merge
+            assert numbers() == sorted(r.id for r in before.collect()) == list(range(batch + 1))
+    merge_batches(spark, path, "id long")
+    merge_batches(spark, path, "id long")
+    assert numbers() == list(range(112))
+    assert len(finished_folders(spark, path)) == 1 + 1 + 2  # a hundred, ten and two batches
