@@ -221,7 +221,7 @@ def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("outcome", outcome_label(F.col("prediction")))
 
 
-def _form_rules_sql() -> str:
+def form_rules_sql() -> str:
     checks = [
         f"CASE WHEN {c} BETWEEN {lo} AND {hi} THEN NULL ELSE '{c}' END"
         for c, (lo, hi) in FORM_BOUNDS.items()
@@ -234,7 +234,7 @@ def _form_rules_sql() -> str:
 
 SCORE_APPLICATIONS_SQL = f"""
 WITH r AS (
-  SELECT *, {_form_rules_sql()} AS failed_rules FROM form_submissions
+  SELECT *, {form_rules_sql()} AS failed_rules FROM form_submissions
 ), z AS (
   SELECT submission_id, len(failed_rules) = 0 AS valid, failed_rules,
          CASE WHEN len(failed_rules) = 0 THEN {_weights_cte(SERVING, "dti_ratio / 100.0")} END AS margin
