@@ -15,7 +15,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from creditlake.plans import cleaning, features, ingest, messages, monitoring, profiling, reports, sampling
+from creditlake.plans import cleaning, decisions, features, ingest, messages, monitoring, profiling, reports, sampling
 from creditlake.plans import scoring, study, training
 from creditlake.streaming import jobs as stream_jobs
 from creditlake.streaming import volume
@@ -32,6 +32,7 @@ JOB_MODULES = [
     study,
     reports,
     monitoring,
+    decisions,
     stream_jobs,
     volume,
 ]

@@ -63,3 +63,18 @@ def test_one_hot_arrays(spark, count):
     for r in apply_category_encoding(df, dictionaries, encoding).collect():
         assert len(r.c_vec) == encoding.slots("c")
         assert [i for i, x in enumerate(r.c_vec) if x] == [i for i in [int(r.c_index)] if i < len(r.c_vec)]
+
+
+def test_rejected_lines_are_recovered_or_stay_rejected(spark, sf001, tmp_path):
+    from creditlake.plans.ingest import recover_lines
+    from creditlake.sources.csv_lines import parse_typed
+    from creditlake.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "loan_csv_lines")
+    accepted, rejected = parse_typed(lines)
+    recovered, still = recover_lines(lines, str(tmp_path / "repaired"))
+    ids = lambda df: {(r.file_name, r.line_no) for r in df.collect()}
+    got, left = ids(recovered), ids(still)
+    assert got and left and not got & left
+    assert got | left == ids(rejected) and not got & ids(accepted)
+    assert recovered.where("size(repaired) = 0").count() == 0 and still.where("reason is null or text is null").count() == 0
