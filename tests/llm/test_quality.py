@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import xxhash
 from conftest import data_root
 
-from creditlake.llm.quality import document_quality, features, score, score_quality, train
+from creditlake.llm.hashing import PRIMES
+from creditlake.llm.quality import BUCKETS, QualityModel, document_quality, features, score, score_quality, train
 from creditlake.sources.tables import read_table
 
 
@@ -25,6 +27,32 @@ def test_features_match_plain_slicing():
         assert sorted(buckets[owners == i]) == sorted(features([text.encode()])[0])
 
 
+def test_scores_match_plain_averages():
+    """Against adding up the pull of every word and n-gram, one at a time."""
+    rng = np.random.default_rng(3)
+    model = QualityModel(rng.normal(size=BUCKETS), 0.25)
+    texts = ["a bb ccc", "über  straße\tx", "go go go gone", "", None, "word " * 2000 + "end"]
+    for text, got in zip(texts, score(texts, model)):
+        pulls, words = [], (text or "").encode().split()
+        for i, word in enumerate(words):
+            pulls.append(model.pull[(xxhash.xxh64_intdigest(word, 0) >> 32) % BUCKETS])
+            if i and word == words[i - 1]:
+                pulls.append(model.pull[0])
+            padded = b" " + word + b" "
+            for size in (3, 4):
+                for at in range(len(padded) - size + 1):
+                    gram = int.from_bytes(padded[at : at + size], "little") + (size << 40)
+                    pulls.append(model.pull[(gram * int(PRIMES[0]) % 2**64 >> 32) % BUCKETS])
+        assert abs(got - 1 / (1 + np.exp(-(np.mean(pulls) if pulls else 0) - model.bias))) < 1e-9
+
+
+def test_clashing_columns(documents, spark):
+    docs = documents([(1, "some words"), (2, "other words")]).selectExpr("*", "'mine' label", "7 score", "8 predicted")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    rows = score_quality(docs, labels).collect()
+    assert [r.label for r in rows] == ["mine"] * 2 and all(r.score < 1.01 and r.predicted in (0, 1) for r in rows)
+
+
 def test_held_out_labels(spark):
     folder = os.path.join(data_root(), "sf0.1")
     labels = {r.doc_id: r.quality for r in read_table(spark, folder, "labels").collect()}
