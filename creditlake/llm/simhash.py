@@ -88,6 +88,9 @@ def close_links(
     exactly if flipping half of the bits in each can make them equal: both are linked
     to the smallest fingerprint that reaches the same point, which takes work in
     proportion to their number and not its square. ``max_bits`` must be even.
+
+    All joins are merge joins: Spark's size estimate leaves out how many rows an explode
+    makes of one, so it would send them all through the driver as a broadcast.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even")
@@ -100,11 +103,12 @@ def close_links(
         "p", F.posexplode(F.transform(F.lit(masks).cast("array<long>"), lambda m: m.bitwiseAND(F.col("p")))).alias("mask", "key")
     )
     met = keys.groupBy("mask", "key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = written(keys.join(met, ["mask", "key"]), "simhash-keys")
+    met = written(keys.hint("merge").join(met, ["mask", "key"]), "simhash-keys")
     sparse = met.where(F.col("members") <= dense_key)
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     pairs = (
         sparse.withColumnRenamed("p", "a")
+        .hint("merge")
         .join(sparse.withColumnRenamed("p", "b"), ["mask", "key"])
         .where((F.col("a") < F.col("b")) & (apart <= max_bits))
         .select("a", "b")
@@ -116,7 +120,7 @@ def close_links(
         F.col("p").alias("b"), F.col("p").bitwiseXOR(F.col("flip")).alias("point")
     )
     least = between.groupBy("point").agg(F.min("b").alias("a"))
-    linked = between.join(least, "point").where("a < b").select("a", "b")
+    linked = between.hint("merge").join(least, "point").where("a < b").select("a", "b")
     return pairs.union(linked).distinct()
 
 

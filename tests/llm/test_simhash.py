@@ -7,6 +7,7 @@ import random
 import pytest
 import xxhash
 
+from creditlake.llm import simhash
 from creditlake.llm.components import connected
 from creditlake.llm.simhash import close_links, drop_near_copies, fingerprints, group_near_copies
 
@@ -85,3 +86,11 @@ def test_one_row_of_each_group_stays(documents):
     assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == sorted((i or 0, t) for i, t in (rows[0], rows[2], rows[4], rows[6]))
     assert drop_near_copies(documents([])).collect() == []
+
+
+def test_no_join_of_links_sends_its_rows_through_the_driver(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(simhash, "written", lambda df, purpose: steps.append(df) or df)
+    steps.append(close_links(spark.range(100)))
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in steps]
+    assert len(plans) == 2 and all("SortMergeJoin" in plan and "BroadcastExchange" not in plan for plan in plans)
