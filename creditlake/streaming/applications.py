@@ -120,7 +120,7 @@ def start_scoring(
                 (valid.get(False, 0), rejected_messages(decoded), rejects_path),
             ):
                 files = max(1, -(-rows // ROWS_PER_FILE))
-                write_batch(output.coalesce(files), path, batch_id)
+                write_batch(output.repartition(files, "partition", "offset"), path, batch_id)
         finally:
             decoded.unpersist()
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from creditlake.functions.scoring import load_logistic_weights
 from creditlake.operators import evaluation as ev
 from creditlake.plans import features, messages, sampling, training
+from creditlake.schema import SERVING_NUMBERS
 from creditlake.sources.batches import finished_folders, merge_batches, read_batches, write_batch
 from creditlake.sources.tables import read_table, table_path
+from creditlake.streaming import applications
 from creditlake.streaming import jobs as stream_jobs
 from creditlake.streaming.applications import (
     PREDICTION_SCHEMA,
@@ -258,3 +260,27 @@ def test_merged_batches_are_read_once(spark, tmp_path):
     merge_batches(spark, path, "id long")
     assert numbers() == list(range(112))
     assert len(finished_folders(spark, path)) == 1 + 1 + 2  # a hundred, ten and two batches
+
+
+def test_no_task_writes_from_the_whole_batch(spark, sf0001, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(applications, "write_batch", lambda df, path, batch_id: plans.append(df._jdf.queryExecution().toString()))
+    events, weights = table_path(sf0001, "application_events"), load_logistic_weights(read_table(spark, sf0001, "model_weights"), "serving_lr")
+    paths = [str(tmp_path / name) for name in ("predictions", "rejects", "checkpoint")]
+    start_scoring(file_application_stream(spark, events), weights, *paths, available_now=True).awaitTermination()
+    assert len(plans) == 2 and all("Exchange" in plan and "Coalesce " not in plan for plan in plans)
+
+
+def test_partitions_of_a_fit_do_not_grow_with_the_table(spark):
+    class Partitions:
+        def fit(self, data):
+            return data.rdd.getNumPartitions()
+
+    numbers = [F.lit(1).alias(c) for c in SERVING_NUMBERS]
+    rows = spark.range(0, 600_000, 1, 1).select(F.col("id").cast("string").alias("loan_id"), F.lit(1).alias("default_flag"), *numbers)
+    assert training.fit_on(rows, Partitions()) >= 3
+
+
+def test_study_loans_are_read_by_column(spark, sf0001):
+    plan = features.study_frame(read_table(spark, sf0001, "loan_records"))[0]._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
