@@ -112,13 +112,14 @@ def start_scoring(
     """Start the scoring query; ``available_now`` processes what is there and stops."""
 
     def write_outputs(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(spread(batch)).persist()
+        decoded = decode_messages(spread(batch)).drop("topic", "key", "value", "timestamp", "timestampType").persist()
         try:
             valid = {r["valid"]: r["count"] for r in decoded.groupBy("valid").count().collect()}
             for rows, output, path in (
                 (valid.get(True, 0), scored_messages(decoded, model), predictions_path),
                 (valid.get(False, 0), rejected_messages(decoded), rejects_path),
             ):
+                # a shuffle of the narrow output; coalesce would have one task read all cached messages
                 files = max(1, -(-rows // ROWS_PER_FILE))
                 write_batch(output.repartition(files, "partition", "offset"), path, batch_id)
         finally:
