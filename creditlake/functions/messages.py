@@ -43,8 +43,12 @@ ONE_VALUE = """CASE WHEN _utf8 AND try_parse_json(concat('[', _text, ']')) IS NO
 THEN variant_get(try_parse_json(concat('{"v":', _text, '}')), '$.v', 'variant') END"""
 
 
-def _json_type(variant: str, field: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get({variant}, '$.{field}'))")
+#: Every field with the type it has in JSON.
+SENT_SCHEMA = ", ".join(f"{field}: variant" for field in [MESSAGE_ID_FIELD, *MESSAGE_NUMBER_FIELDS])
+
+
+def _json_type(field: str) -> Column:
+    return F.expr(f"schema_of_variant(_sent.{field})")
 
 
 def decode_messages(events: DataFrame, value_col: str = "value") -> DataFrame:
@@ -67,14 +71,21 @@ def decode_messages(events: DataFrame, value_col: str = "value") -> DataFrame:
             "_utf8": F.expr("is_valid_utf8(_text)"),
         }
     ).withColumn("_v", F.expr(ONE_VALUE))
+    # Two walks over the object read all fields, once as sent and once as declared.
+    read = parsed.withColumns(
+        {
+            "_sent": F.expr(f"try_variant_get(_v, '$', 'struct<{SENT_SCHEMA}>')"),
+            "_body": F.expr(f"try_variant_get(_v, '$', '{MESSAGE_SCHEMA.simpleString()}')"),
+        }
+    )
     # A text that parses as JSON and starts with '{' is an object.
-    typed = parsed.withColumns(
+    typed = read.withColumns(
         {
             "_object": F.coalesce(
                 F.col("_v").isNotNull() & F.col("_text").rlike(r"^[ \t\r\n]*\{"), F.lit(False)
             ),
-            "_t_id": _json_type("_v", MESSAGE_ID_FIELD),
-            **{f"_t_{f}": _json_type("_v", f) for f in MESSAGE_NUMBER_FIELDS},
+            "_t_id": _json_type(MESSAGE_ID_FIELD),
+            **{f"_t_{f}": _json_type(f) for f in MESSAGE_NUMBER_FIELDS},
         }
     )
 
@@ -84,7 +95,7 @@ def decode_messages(events: DataFrame, value_col: str = "value") -> DataFrame:
         t = F.col(f"_t_{field}")
         missing_field = missing_field | t.isNull() | (t == F.lit("VOID"))
         if field in INT_FIELDS:
-            fits = F.expr(f"try_variant_get(_v, '$.{field}', 'int')").isNotNull()
+            fits = F.col(f"_body.{field}").isNotNull()
             ok = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT") & fits
         else:
             ok = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | t.startswith(
@@ -101,10 +112,9 @@ def decode_messages(events: DataFrame, value_col: str = "value") -> DataFrame:
         .when(wrong_type, F.lit("wrong_type"))
         .otherwise(F.lit("ok"))
     )
-    body = F.expr(f"try_variant_get(_v, '$', '{MESSAGE_SCHEMA.simpleString()}')")
     keep = [c for c in events.columns]
     once = typed.select(
-        *keep, F.inline(F.array(F.struct(reason.alias("reason"), body.alias("_body"))))
+        *keep, F.inline(F.array(F.struct(reason.alias("reason"), F.col("_body"))))
     )
     ok = F.col("reason") == F.lit("ok")
     decoded = [F.when(ok, F.col(f"_body.{MESSAGE_ID_FIELD}")).alias("loan_id")] + [

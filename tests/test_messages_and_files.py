@@ -11,6 +11,7 @@ from creditlake.functions.messages import decode_messages
 from creditlake.plans.ingest import application_messages
 from creditlake.schema import LOAN_SCHEMA, MESSAGE_NUMBER_FIELDS, SERVING_NUMBERS
 from creditlake.sources import csv_lines
+from creditlake.sources.tables import read_table
 
 GOOD = {
     "LoanID": "6f1c2a9e-0000-4000-8000-000000000001",
@@ -171,3 +172,8 @@ def test_bronze_keeps_text_and_pads_short_lines(spark):
     assert first["Education"] == 'say "hi"' and first["Default"] == "0"
     assert out[("K2", 3)]["Age"] == "31" and out[("K2", 3)]["Default"] is None
     assert ("K2", 4) in out
+
+
+def test_a_message_is_not_searched_for_each_field(spark, sf0001):
+    decoded = decode_messages(read_table(spark, sf0001, "application_events"))
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("variant_get(") == 3
