@@ -284,3 +284,8 @@ def test_partitions_of_a_fit_do_not_grow_with_the_table(spark):
 def test_study_loans_are_read_by_column(spark, sf0001):
     plan = features.study_frame(read_table(spark, sf0001, "loan_records"))[0]._jdf.queryExecution().executedPlan().toString()
     assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
+def test_study_features_are_computed_once(spark, sf0001):
+    plan = features.select_by_importance(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "raw_features:array<double>" in plan.partition("ReadSchema")[2]
