@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlake.llm.tables import written
+from creditlake.llm.tables import send_small_batches, written
 from creditlake.llm.tokens import default_tokenizer, encoder_of
 from creditlake.sources.tables import read_table
 
@@ -41,6 +41,7 @@ def cut(ids: bytes, capacity: int) -> Iterator[tuple[int, int, int, int]]:
 def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, capacity: int) -> DataFrame:
     """The id and the pieces of every document, each text followed by the end-of-text id."""
     spark = docs.sparkSession
+    send_small_batches(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         model = spark.sparkContext.broadcast(file.read())
     end = np.array([END_OF_TEXT], "<u4").tobytes()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from creditlake.llm.hashing import PRIMES, in_chunks, word_spans, xxh64_spans
 from creditlake.llm.samples import held_out
+from creditlake.llm.tables import send_small_batches
 from creditlake.sources.tables import read_table
 
 BUCKETS = 1 << 16
@@ -159,6 +160,7 @@ def score_quality(
     alone. Null and empty texts get the score of a text without features. Columns of
     ``docs`` with the new names are replaced.
     """
+    send_small_batches(docs.sparkSession)
     named = labels.select(F.col(f"`{id_col}`").alias("id"), F.col("quality").alias("label"))
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sample = labelled_sample(texts, named, per_label)

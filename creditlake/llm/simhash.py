@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from creditlake.llm.components import connected
 from creditlake.llm.hashing import in_chunks, word_spans, xxh64_spans
-from creditlake.llm.tables import written
+from creditlake.llm.tables import send_small_batches, written
 from creditlake.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -69,6 +69,7 @@ def _fingerprints(joined: list[bytes], shingle_words: int) -> np.ndarray:
 
 def with_fingerprint(docs: DataFrame, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with the column ``simhash``: the fingerprint's bits as a signed long."""
+    send_small_batches(docs.sparkSession)
 
     @F.pandas_udf("long")
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

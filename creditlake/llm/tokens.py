@@ -15,6 +15,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from creditlake.llm.tables import send_small_batches
+
 #: How byte-level BPE splits a text before it merges bytes.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -57,11 +59,13 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
+        ids = self[piece] = self.encoded(piece)
+        return ids
+
+    def encoded(self, piece: str) -> bytes:
         characters = piece.encode("utf-8", "replace").decode("latin-1").translate(BYTES)
         tokens = self.model.tokenize(characters)
-        ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
-        self[piece] = ids
-        return ids
+        return struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
 
     def ids(self, text: str) -> bytes:
         if any(name in text for name in self.added):  # these have ids of their own, which the model doesn't know
@@ -74,7 +78,7 @@ class Encoder(dict):
 
 
 class Spaced(dict):
-    """Ids of a space and what follows it up to the next one."""
+    """Ids of a space and what follows it up to the next one. What is one piece is remembered here alone."""
 
     def __init__(self, encoder: Encoder):
         super().__init__()
@@ -83,7 +87,9 @@ class Spaced(dict):
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[chunk] = b"".join(map(self.encoder.__getitem__, PIECES.findall(" " + chunk)))
+        pieces = PIECES.findall(" " + chunk)
+        ids = self.encoder.encoded(*pieces) if len(pieces) == 1 else b"".join(map(self.encoder.__getitem__, pieces))
+        self[chunk] = ids
         return ids
 
 
@@ -136,6 +142,7 @@ def encoder_of(tokenizer_json: str) -> Encoder:
 
 def token_counter(spark: SparkSession, tokenizer_path: str) -> Callable[[Column], Column]:
     """A function that counts the tokens of a text column; null has none."""
+    send_small_batches(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         model = spark.sparkContext.broadcast(file.read())
 

@@ -6,8 +6,15 @@ import os
 import re
 
 import corpus_pipeline
+import pandas as pd
+import pytest
 from conftest import data_root
+from pyspark.sql import functions as F
 
+from creditlake.llm.packing import pack_documents
+from creditlake.llm.quality import score_quality
+from creditlake.llm.simhash import with_fingerprint
+from creditlake.llm.tokens import default_tokenizer, token_counter
 from creditlake.sources.tables import read_table
 
 
@@ -28,3 +35,24 @@ def test_stages_over_a_small_corpus(spark):
     assert len(set(texts)) == len(texts) == len(ids[3]) == len(ids[4])
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {r.doc_id for r in packed} == ids[4]
+
+
+@pytest.mark.parametrize(
+    "step",
+    [
+        lambda docs: score_quality(docs, docs.selectExpr("doc_id", "1 AS quality")),
+        lambda docs: with_fingerprint(docs, "text"),
+        lambda docs: token_counter(docs.sparkSession, default_tokenizer()),
+        pack_documents,
+    ],
+    ids=["quality", "fingerprints", "token counts", "packing"],
+)
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark, documents, step):
+    @F.pandas_udf("long")
+    def sent_together(texts: pd.Series) -> pd.Series:
+        return pd.Series([texts.str.len().sum()] * len(texts))
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    step(documents([(1, "a few words")]))
+    long = spark.range(0, 400, numPartitions=1).select(F.repeat(F.lit("word "), 10_000).alias("text"))  # 20 MB
+    assert long.select(sent_together("text").alias("n")).agg(F.max("n")).first()[0] < 4_000_000
