@@ -14,7 +14,7 @@ from creditlake.operators import evaluation as ev
 from creditlake.plans import features, messages, sampling, training
 from creditlake.schema import SERVING_NUMBERS
 from creditlake.sources.batches import finished_folders, merge_batches, read_batches, write_batch
-from creditlake.sources.tables import read_table, table_path
+from creditlake.sources.tables import read_table, spread, table_path
 from creditlake.streaming import applications
 from creditlake.streaming import jobs as stream_jobs
 from creditlake.streaming.applications import (
@@ -271,6 +271,22 @@ def test_no_task_writes_from_the_whole_batch(spark, sf0001, tmp_path, monkeypatc
     assert len(plans) == 2 and all("Exchange" in plan and "Coalesce " not in plan for plan in plans)
 
 
+def test_a_large_row_group_is_spread_over_the_tasks(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(0, 20_000, 1, 1).write.parquet(path)  # one file with one row group
+    sizes = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    try:
+        scan = spark.read.parquet(path)
+        assert scan.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        rows = spread(scan).rdd.glom().map(len).collect()
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    assert sum(rows) == 20_000 and max(rows) * len(rows) < 2 * 20_000
+
+
 def test_partitions_of_a_fit_do_not_grow_with_the_table(spark):
     class Partitions:
         def fit(self, data):
