@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from creditlake.functions.scoring import load_logistic_weights
@@ -76,6 +76,19 @@ def test_study_report_is_complete(spark, sf0001):
     assert report["tuning", "random_forest", "max_bins"] == 32
 
 
+def test_study_fits_read_kept_rows(spark, sf0001, monkeypatch):
+    plans = []
+    fit = LogisticRegression.fit
+
+    def watched(self, rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return fit(self, rows, *args)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    study.model_study(spark, sf0001, folds=2)
+    assert len(plans) == 3 and all("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_only_a_better_model_is_promoted(spark, sf001, tmp_path):
     path = str(tmp_path / "serving")
     merged = str(tmp_path / "merged")
